@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -32,15 +34,21 @@ OUTPUT_SCHEMA = (
     "kind string, file_name string, line_no long, line string, reason string, "
     "good_lines long, bad_lines long, header_lines long"
 )
+# The rules of the batch parser, held as plain values: the state function
+# below runs in Python workers and is shipped by value, so it must not
+# need this package to be importable there.
 _SEPARATOR = re.compile(intake.FIELD_SEPARATOR)
 _QUOTED = re.compile(r'^"(.*)"$')
 _INTEGER = re.compile(intake.INTEGER_PATTERN)
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
+_BOM = intake.BYTE_ORDER_MARK
+_REQUIRED = tuple(intake.REQUIRED_COLUMNS)
+_INTEGERS = tuple(intake.INTEGER_COLUMNS)
 
 
 def clean_line(line: str) -> str:
     """Remove a leading byte-order mark and a trailing carriage return."""
-    if line.startswith(intake.BYTE_ORDER_MARK):
+    if line.startswith(_BOM):
         line = line[1:]
     return line[:-1] if line.endswith("\r") else line
 
@@ -51,14 +59,14 @@ def split_fields(text: str) -> list[str]:
 
 def line_reason(text: str, header: list[str]) -> str | None:
     """Why a cleaned data line is bad under ``header``, or None when it is good."""
-    if any(c not in header for c in intake.REQUIRED_COLUMNS):
+    if any(c not in header for c in _REQUIRED):
         return "bad_header"
     if text.strip(" ") == "":
         return "blank"
     fields = split_fields(text)
     if len(fields) != len(header):
         return "field_count"
-    for c in intake.INTEGER_COLUMNS:
+    for c in _INTEGERS:
         if c not in header:
             continue
         v = fields[header.index(c)]
@@ -128,6 +136,7 @@ def update_file(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 def quarantine_updates(lines: DataFrame) -> DataFrame:
     """Per-file state over a stream of (file_name, line_no, line)."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return (
         lines.select("file_name", "line_no", "line")
         .groupBy("file_name")
