@@ -35,14 +35,21 @@ def probability_columns(scores: DataFrame) -> DataFrame:
     )
 
 
-def unique_scores(scores: DataFrame) -> DataFrame:
+SCORE_COLUMNS = ["score_id", ID, "model_name", "model_version", "scored_at", "p0", "p1"]
+
+
+def unique_scores(scores: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per score_id with a probability map.
 
-    Redelivered copies are whole-row copies, so keeping any one is exact.
-    The map is reduced to the needed columns before the shuffle.
+    The log promises that rows sharing a score_id are whole-row copies
+    (redeliveries), so a ``distinct`` over the projected columns keeps
+    exactly one row per score_id. The projection happens first, so only
+    the needed columns are shuffled, and the distinct is a hash
+    aggregation that collapses copies map-side. ``extra`` adds columns
+    such as ``keys`` and ``values``.
     """
-    flat = probability_columns(scores.where(F.col("detailed_prediction").isNotNull())).drop("detailed_prediction")
-    return flat.dropDuplicates(["score_id"])
+    flat = probability_columns(scores.where(F.col("detailed_prediction").isNotNull()))
+    return flat.select(*SCORE_COLUMNS, *extra).distinct()
 
 
 def application_facts(applications: DataFrame, key: str = ID, status: str = STATUS) -> DataFrame:
@@ -56,15 +63,16 @@ def application_facts(applications: DataFrame, key: str = ID, status: str = STAT
     )
 
 
-def scored_rows(scores: DataFrame, applications: DataFrame, key: str = ID) -> DataFrame:
+def scored_rows(scores: DataFrame, applications: DataFrame, key: str = ID, extra: Sequence[str] = ()) -> DataFrame:
     """Logged scores with a known label: one row per score_id whose id applied.
 
-    Columns: the score log's columns (map flattened), label, branch_code
-    and prediction (1 when p1 > 0.5). The id join is a shuffled join on
-    both sides; adaptive execution splits a skewed id's partition.
+    Columns: score_id, id, model_name, model_version, scored_at, p0, p1,
+    ``extra``, label, branch_code and prediction (1 when p1 > 0.5). The id
+    join shuffles both sides on the id; adaptive execution splits the
+    partition of an id scored very often.
     """
     facts = application_facts(applications, key)
-    joined = unique_scores(scores).join(facts, on=key, how="inner")
+    joined = unique_scores(scores, extra).join(facts, on=key, how="inner")
     return joined.withColumn("prediction", threshold_class("p1"))
 
 

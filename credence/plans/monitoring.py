@@ -17,9 +17,9 @@ def score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SCORE_LOG)
 
 
-def scored(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
     """One row per score_id with a map and a known application, labelled."""
-    return evaluate.scored_rows(score_log(spark, data_dir), common.applications(spark, data_dir))
+    return evaluate.scored_rows(score_log(spark, data_dir), common.applications(spark, data_dir), extra=extra)
 
 
 def probability_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +37,14 @@ def threshold_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = score_log(spark, data_dir).select(
         "score_id", class_probability(F.col(evaluate.PROBABILITIES), "1").alias("score")
     )
-    rows = rows.dropDuplicates(["score_id"])
+    rows = rows.distinct()
     return rows.select("score_id", "score", threshold_class("score", 0.5).alias("predicted"))
 
 
 def flatten_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows with keys, values, p0 and p1 looked up by class name."""
-    return scored(spark, data_dir).select("score_id", prepare.LABEL, "prediction", "keys", "values", "p0", "p1")
+    rows = scored(spark, data_dir, extra=["keys", "values"])
+    return rows.select("score_id", prepare.LABEL, "prediction", "keys", "values", "p0", "p1")
 
 
 def filter_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
