@@ -7,9 +7,10 @@ them with DuckDB and compare the result with the Spark job, so every
 statement here is written independently of the Spark code: plain SQL
 with the same meaning.
 
-Jobs whose result depends on a fitted model, on an approximate sketch or
-on a vector column have no constant here; their tests check properties
-instead.
+Jobs whose result depends on a fitted model or on an approximate sketch
+have no constant here; their tests check properties instead. Jobs that
+return vectors are compared with ``ASSEMBLED_VECTORS`` after their
+vectors are turned into arrays.
 """
 
 from __future__ import annotations
@@ -545,3 +546,20 @@ FEATURE_LAYOUT = "SELECT * FROM (VALUES " + ", ".join(
     [f"({i}, '{c}Index', 'category')" for i, c in enumerate(_CATEGORIES)]
     + [f"({i + len(_CATEGORIES)}, '{c}', 'numeric')" for i, c in enumerate(_NUMERICS)]
 ) + ") t(slot, name, kind)"
+
+
+def _row_slot(col: str) -> str:
+    return (
+        f"coalesce((SELECT idx FROM dict WHERE col = '{col}' AND value = r.{col}), "
+        f"(SELECT size FROM sizes WHERE col = '{col}'))"
+    )
+
+
+_ROW_VECTOR = "[" + ", ".join(
+    [_row_slot(c) for c in _CATEGORIES] + [f"coalesce(CAST(r.{n} AS DOUBLE), 'NaN'::DOUBLE)" for n in _NUMERICS]
+) + "]"
+
+# Dense feature vectors of every split row: indexes learned on train, numerics as doubles, NaN for null.
+ASSEMBLED_VECTORS = f"""
+WITH {_DICTIONARY}
+SELECT r.Loan_ID, r.side, r.label, {_ROW_VECTOR} AS features FROM split_rows r"""
