@@ -37,9 +37,17 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, data_dir: str, check_classes: bool = True) -> DataFrame:
-    """Prepared rows with ``side``: hash split at 0.8, seed 42, pins forced to test."""
+    """Prepared rows with ``side``: hash split at 0.8, seed 42, pins forced to test.
+
+    The two-class check reads only the status column of the raw table:
+    de-duplication never changes which labels occur, so the check needs
+    neither the shuffle nor the other columns.
+    """
+    apps = applications(spark, data_dir)
+    if check_classes:
+        split.require_binary(prepare.project_model_columns(apps).select(prepare.LABEL))
     return split.pinned_split(
-        prepared(spark, data_dir), pins(spark, data_dir), seed=SEED, ratio=RATIO, check_classes=check_classes
+        prepare.prepare_rows(apps), pins(spark, data_dir), seed=SEED, ratio=RATIO, check_classes=False
     )
 
 

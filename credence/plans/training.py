@@ -60,27 +60,33 @@ def score_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole forest job: prepare, split, fit, and confusion counts per side.
 
-    Side 'new' scores every new application (label null). Side reports
-    written next to the result: class counts overall and per side,
-    training error, and the test encoding audit of Gender.
+    Side 'new' scores every new application (label null). The labelled
+    sides are scored in one pass and their small confusion table is
+    written; the side reports are derived from it without another pass:
+    class counts overall and per side, and the error (1 - accuracy) per
+    side. The test encoding audit of Gender needs only the indexer.
     """
     folder = run_folder(spark, "forest_train_report")
     fitted = common.fit_split_forest(spark, data_dir)
-    split.class_distribution(fitted.split).write.parquet(f"{folder}/class_distribution")
     labelled = models.score(fitted.model, fitted.split, keep=["side", "label"])
-    training_error = (
-        models.accuracy_by(labelled, "side")
-        .withColumn("error", F.lit(1.0) - F.col("accuracy"))
+    confusion = materialize(labelled.groupBy("side", "label", "prediction").count(), f"{folder}/confusion")
+    per_side = confusion.groupBy(F.col("side").alias("scope"), "label").agg(F.sum("count").alias("count"))
+    overall = confusion.groupBy("label").agg(F.sum("count").alias("count")).select(
+        F.lit("all").alias("scope"), "label", "count"
     )
-    training_error.write.parquet(f"{folder}/error_by_side")
+    per_side.unionByName(overall).write.parquet(f"{folder}/class_distribution")
+    right = F.when(F.col("label") == F.col("prediction"), F.col("count")).otherwise(0)
+    confusion.groupBy("side").agg(
+        F.sum("count").alias("rows"), (F.sum(right) / F.sum("count")).alias("accuracy")
+    ).withColumn("error", F.lit(1.0) - F.col("accuracy")).write.parquet(f"{folder}/error_by_side")
     indexer = fitted.model.stages[0]
-    audit = indexer.transform(common.test_side(fitted.split)).groupBy("Gender", "GenderIndex").count()
+    audit = indexer.transform(common.test_side(fitted.split).select("Gender")).groupBy("Gender", "GenderIndex").count()
     audit.write.parquet(f"{folder}/encoding_audit")
     new = models.score(fitted.model, common.prepared_new_applications(spark, data_dir), keep=[])
     new_counts = new.groupBy("prediction").count().select(
         F.lit("new").alias("side"), F.lit(None).cast("int").alias("label"), "prediction", "count"
     )
-    return labelled.groupBy("side", "label", "prediction").count().unionByName(new_counts)
+    return confusion.unionByName(new_counts)
 
 
 def _inner_split(spark: SparkSession, data_dir: str):
