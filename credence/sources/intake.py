@@ -61,9 +61,14 @@ def _with_headers(data: DataFrame, headers: DataFrame) -> DataFrame:
     return data.join(headers, on="file_name", how="left")
 
 
-def _field(name: str) -> Column:
-    raw = F.get(F.col("fields"), F.array_position(F.col("header"), F.lit(name)) - 1)
-    return F.when(raw != F.lit(""), raw)
+def _header_facts(headers: DataFrame, required: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per file: header width, whether it has every required column, and each column's position.
+
+    Computed once per file, so each line only indexes its fields.
+    """
+    ok = F.size(F.array_except(F.array(*[F.lit(c) for c in required]), F.col("header"))) == 0
+    positions = [(F.array_position(F.col("header"), F.lit(c)) - 1).cast("int").alias(f"_pos{i}") for i, c in enumerate(columns)]
+    return headers.select("file_name", F.size("header").alias("_width"), ok.alias("_header_ok"), *positions)
 
 
 def parse_lines(
@@ -78,26 +83,39 @@ def parse_lines(
     'bad_header', 'blank', 'field_count', 'not_integer:<column>'.
     Columns of ``optional`` are null in files whose header lacks them.
     """
+    columns = list(required) + [o for o in optional if o not in required]
     data = _cleaned(lines.where(F.col("line_no") > 1)).withColumn("fields", split_fields(F.col("text")))
-    joined = _with_headers(data, file_headers(lines))
-    header_ok = F.size(F.array_except(F.array(*[F.lit(c) for c in required]), F.col("header"))) == 0
+    joined = _with_headers(data, _header_facts(file_headers(lines), required, columns))
+    # Each raw field and each integer parse is computed once per line.
+    raw = joined.select(
+        "file_name",
+        "line_no",
+        "line",
+        "text",
+        F.size("fields").alias("_n"),
+        "_width",
+        "_header_ok",
+        *[F.nullif(F.get(F.col("fields"), F.col(f"_pos{i}")), F.lit("")).alias(f"_v{i}") for i in range(len(columns))],
+    )
+    raw = raw.select(
+        "*",
+        *[F.col(f"_v{i}").try_cast("int").alias(f"_i{i}") for i, c in enumerate(columns) if c in integers],
+    )
     checks = [
-        (F.col("header").isNull(), "missing_header"),
-        (~header_ok, "bad_header"),
+        (F.col("_width").isNull(), "missing_header"),
+        (~F.col("_header_ok"), "bad_header"),
         (F.trim(F.col("text")) == F.lit(""), "blank"),
-        (F.size("fields") != F.size("header"), "field_count"),
+        (F.col("_n") != F.col("_width"), "field_count"),
     ]
-    for c in integers:
-        v = _field(c)
-        checks.append((v.isNotNull() & (~v.rlike(INTEGER_PATTERN) | v.try_cast("int").isNull()), f"not_integer:{c}"))
+    for i, c in enumerate(columns):
+        if c in integers:
+            v = F.col(f"_v{i}")
+            checks.append((v.isNotNull() & (F.col(f"_i{i}").isNull() | ~v.rlike(INTEGER_PATTERN)), f"not_integer:{c}"))
     reason = F.lit(None).cast("string")
     for cond, why in reversed(checks):
         reason = F.when(cond, F.lit(why)).otherwise(reason)
-    typed = []
-    for c in list(required) + [o for o in optional if o not in required]:
-        v = _field(c)
-        typed.append((v.try_cast("int") if c in integers else v).alias(c))
-    return joined.select("file_name", "line_no", "line", *typed, reason.alias("reason"))
+    typed = [(F.col(f"_i{i}") if c in integers else F.col(f"_v{i}")).alias(c) for i, c in enumerate(columns)]
+    return raw.select("file_name", "line_no", "line", *typed, reason.alias("reason"))
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
