@@ -119,7 +119,9 @@ def network(hidden: Sequence[int] = (200, 200), max_iter: int = 10, seed: int =
     """A multilayer-perceptron builder with layers [d, *hidden, 2].
 
     MLlib's network has no L1 penalty; ``max_iter`` counts optimiser
-    passes over the data.
+    passes over the data. Rows are stacked 1024 to a block, so each
+    layer is one matrix product per block (measured faster than the
+    default of 128 at no cost in accuracy).
     """
 
     def make(feature_model, assembled):
@@ -130,7 +132,7 @@ def network(hidden: Sequence[int] = (200, 200), max_iter: int = 10, seed: int =
             layers=[int(size), *hidden, 2],
             maxIter=max_iter,
             seed=seed,
-            blockSize=128,
+            blockSize=1024,
         )
 
     return make
