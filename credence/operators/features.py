@@ -19,6 +19,7 @@ from pyspark.ml.feature import (
     OneHotEncoder,
     StandardScaler,
     StringIndexer,
+    StringIndexerModel,
     VectorAssembler,
     VectorIndexer,
 )
@@ -156,24 +157,61 @@ def median_imputer(numeric: Sequence[str]) -> Imputer:
     )
 
 
-def column_guard(train: DataFrame, cols: FeatureColumns) -> FeatureColumns:
-    """Drop unusable columns after one aggregation pass over the training rows.
+@dataclass(frozen=True)
+class ColumnProfile:
+    """What one pass over the training rows learns: usable columns and dictionaries."""
+
+    columns: FeatureColumns
+    labels: tuple[tuple[str, ...], ...]
 
-    Numeric columns with no non-null value cannot get a median and are
-    left out. A categorical column with more than ``MAX_CATEGORY_VALUES``
-    distinct values (an id or free text) is an error: its dictionary
-    would not fit a tree's bins.
+
+def profile_columns(train: DataFrame, cols: FeatureColumns, max_values: int = MAX_CATEGORY_VALUES) -> ColumnProfile:
+    """Learn every dictionary and each numeric column's presence in one pass.
+
+    Columns are stacked into (column, value) pairs, with numerics reduced
+    to present/absent, and counted with a map-side partial aggregation,
+    so the shuffle holds distinct pairs only. Dictionary sizes are checked
+    on that distributed table before any entry reaches the driver: a
+    category with more than ``max_values`` values (an id or free text) is
+    an error. Numeric columns without a non-null value are left out, as
+    they cannot get a median.
     """
-    aggs = [F.count(F.col(c)).alias(f"n_{i}") for i, c in enumerate(cols.numeric)]
-    aggs += [F.approx_count_distinct(F.col(c), 0.05).alias(f"d_{i}") for i, c in enumerate(cols.categorical)]
-    if not aggs:
-        return cols
-    row = train.agg(*aggs).first()
-    numeric = tuple(c for i, c in enumerate(cols.numeric) if row[f"n_{i}"] > 0)
-    wide = [c for i, c in enumerate(cols.categorical) if row[f"d_{i}"] > MAX_CATEGORY_VALUES * 1.1]
-    if wide:
-        raise ValueError(f"columns {wide} have too many distinct values to be categories")
-    return FeatureColumns(cols.categorical, numeric)
+    if not cols.categorical and not cols.numeric:
+        return ColumnProfile(cols, ())
+    pairs = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols.categorical]
+    pairs += [
+        F.struct(F.lit(c).alias("column"), F.when(F.col(c).isNotNull(), F.lit("present")).alias("value"))
+        for c in cols.numeric
+    ]
+    counts = (
+        train.select(F.explode(F.array(*pairs)).alias("p"))
+        .select("p.column", "p.value")
+        .where(F.col("value").isNotNull())
+        .groupBy("column", "value")
+        .count()
+        .persist()
+    )
+    try:
+        sizes = {r["column"]: r["n"] for r in counts.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+        wide = [c for c in cols.categorical if sizes.get(c, 0) > max_values]
+        if wide:
+            raise ValueError(f"columns {wide} have too many distinct values to be categories")
+        numeric = tuple(c for c in cols.numeric if sizes.get(c, 0) > 0)
+        entries: dict[str, list[tuple[int, str]]] = {c: [] for c in cols.categorical}
+        if cols.categorical:
+            rows = counts.where(F.col("column").isin(list(cols.categorical))).collect()
+            for r in rows:
+                entries[r["column"]].append((r["count"], r["value"]))
+    finally:
+        counts.unpersist()
+    # Most frequent first; equal counts by value in code-point order.
+    labels = tuple(tuple(v for _, v in sorted(entries[c], key=lambda e: (-e[0], e[1]))) for c in cols.categorical)
+    return ColumnProfile(FeatureColumns(cols.categorical, numeric), labels)
+
+
+def column_guard(train: DataFrame, cols: FeatureColumns) -> FeatureColumns:
+    """The usable columns of ``cols`` (see ``profile_columns``)."""
+    return profile_columns(train, cols).columns
 
 
 def fit_feature_stages(
@@ -183,14 +221,29 @@ def fit_feature_stages(
     one_hot: bool = False,
     scale: bool = False,
     output: str = FEATURES,
+    labels: Sequence[Sequence[str]] | None = None,
 ) -> PipelineModel:
     """Fit indexers (and optionally imputer, one-hot encoder, scaler) on train.
 
-    Without imputation the assembled vector keeps NaN for numeric nulls;
-    with it, each null takes the column's training median. Nothing here
-    looks at any row but the training rows.
+    ``labels`` are dictionaries already learned by ``profile_columns``; without
+    them a ``StringIndexer`` learns them in its own pass. Without
+    imputation the assembled vector keeps NaN for numeric nulls; with it,
+    each null takes the column's training median. Nothing here looks at
+    any row but the training rows.
     """
-    stages = [string_indexer(cols.categorical)] if cols.categorical else []
+    stages = []
+    if cols.categorical:
+        if labels is None:
+            stages.append(string_indexer(cols.categorical))
+        else:
+            # One model per column: dictionaries differ in length, and each
+            # must keep its own size as its unknown index.
+            for c, values in zip(cols.categorical, labels):
+                stages.append(
+                    StringIndexerModel.from_labels(
+                        list(values), inputCol=c, outputCol=c + INDEX_SUFFIX, handleInvalid="keep"
+                    )
+                )
     numeric = list(cols.numeric)
     if impute and numeric:
         stages.append(median_imputer(numeric))
@@ -209,12 +262,14 @@ def fit_feature_stages(
     return Pipeline(stages=stages).fit(train)
 
 
+def index_stages(model: PipelineModel) -> PipelineModel:
+    """The category indexing stages of a fitted pipeline, as a model of their own."""
+    return PipelineModel(stages=[s for s in model.stages if isinstance(s, StringIndexerModel)])
+
+
 def dictionary_sizes(model: PipelineModel) -> list[int]:
     """Sizes of the learned dictionaries (without the unknown bucket)."""
-    for stage in model.stages:
-        if hasattr(stage, "labelsArray"):
-            return [len(labels) for labels in stage.labelsArray]
-    return []
+    return [len(labels) for stage in model.stages if isinstance(stage, StringIndexerModel) for labels in stage.labelsArray]
 
 
 def vector_slots(df: DataFrame, column: str = FEATURES, size: int | None = None) -> DataFrame:

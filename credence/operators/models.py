@@ -30,9 +30,9 @@ from credence.operators.features import (
     DEFAULT_MAX_BINS,
     FEATURES,
     FeatureColumns,
-    column_guard,
     dictionary_sizes,
     fit_feature_stages,
+    profile_columns,
 )
 from credence.operators.prepare import LABEL
 
@@ -75,8 +75,10 @@ def fit_classifier(
     ``make_estimator(feature_model, assembled)`` builds the estimator once
     the feature stages are known (bins and input size depend on them).
     """
-    cols = column_guard(train, cols)
-    feature_model = fit_feature_stages(train, cols, impute=impute, one_hot=one_hot, scale=scale)
+    profile = profile_columns(train, cols)
+    feature_model = fit_feature_stages(
+        train, profile.columns, impute=impute, one_hot=one_hot, scale=scale, labels=profile.labels
+    )
     assembled = feature_model.transform(train).select(F.col(label).cast("double").alias(label), FEATURES)
     estimator = make_estimator(feature_model, assembled)
     model = _fit_persisted(estimator, assembled)

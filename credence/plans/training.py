@@ -79,7 +79,7 @@ def forest_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     confusion.groupBy("side").agg(
         F.sum("count").alias("rows"), (F.sum(right) / F.sum("count")).alias("accuracy")
     ).withColumn("error", F.lit(1.0) - F.col("accuracy")).write.parquet(f"{folder}/error_by_side")
-    indexer = fitted.model.stages[0]
+    indexer = features.index_stages(fitted.model)
     audit = indexer.transform(common.test_side(fitted.split).select("Gender")).groupBy("Gender", "GenderIndex").count()
     audit.write.parquet(f"{folder}/encoding_audit")
     new = models.score(fitted.model, common.prepared_new_applications(spark, data_dir), keep=[])

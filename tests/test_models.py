@@ -42,7 +42,10 @@ def test_forest_report_counts_and_quality(spark, folder):
 
 def test_forest_learns_nothing_from_test_rows(spark, folder):
     fitted = common.fit_split_forest(spark, folder)
-    labels = {v for labels in fitted.model.stages[0].labelsArray for v in labels}
+    from credence.operators import features
+
+    indexers = features.index_stages(fitted.model).stages
+    labels = {v for stage in indexers for labels in stage.labelsArray for v in labels}
     test_only = common.test_side(fitted.split).select("Gender").where(F.col("Gender").startswith("Unknown"))
     markers = {r[0] for r in test_only.collect()}
     assert markers and not markers & labels

@@ -297,3 +297,35 @@ def test_unknown_family_is_an_error():
         "boosted_trees",
     ]
     assert models.allowed_families(include=["neural_network"]) == ["neural_network"]
+
+
+def test_profile_dictionaries_equal_string_indexer(spark):
+    from tests.conftest import data_dir
+
+    rows = common.train_side(common.split_rows(spark, data_dir("odd")))
+    cols = common.model_columns(rows.drop("side"))
+    profile = features.profile_columns(rows, cols)
+    fitted = features.string_indexer(cols.categorical).fit(rows)
+    assert [list(l) for l in profile.labels] == [list(l) for l in fitted.labelsArray]
+    assert profile.columns == cols
+
+
+def test_id_like_column_is_refused(spark):
+    df = spark.range(3000).select(F.col("id").cast("string").alias("code"), F.lit(1).alias("x"))
+    with pytest.raises(ValueError, match="too many distinct values"):
+        features.profile_columns(df, features.FeatureColumns(("code",), ("x",)))
+
+
+def test_model_pipeline_indexes_equal_string_indexer(spark):
+    from tests.conftest import data_dir
+
+    rows = common.split_rows(spark, data_dir("sf0.01"))
+    train = common.train_side(rows)
+    cols = common.model_columns(rows.drop("side"))
+    profile = features.profile_columns(train, cols)
+    ours = features.fit_feature_stages(train, profile.columns, impute=False, labels=profile.labels)
+    theirs = features.fit_feature_stages(train, cols, impute=False)
+    a = ours.transform(rows).select("Loan_ID", *cols.index_columns)
+    b = theirs.transform(rows).select("Loan_ID", *cols.index_columns)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert features.dictionary_sizes(ours) == [len(l) for l in profile.labels]
