@@ -71,3 +71,15 @@ def csv_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("new").alias("side"), F.lit(None).cast("int").alias("label"), "prediction", "count"
     )
     return per_side.unionByName(new)
+
+
+def intake_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file and outcome ('good' or a quarantine reason), its data lines.
+
+    The batch counterpart of the intake stream's per-file counts, split by
+    reason so a bad delivery shows what went wrong. Computed in the same
+    single parsing pass as the typed table.
+    """
+    parsed = intake.parse_lines(intake_lines(spark, data_dir))
+    outcome = F.coalesce(F.col("reason"), F.lit("good"))
+    return parsed.groupBy("file_name", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("lines"))

@@ -128,3 +128,37 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and deciles of each model's class-1 probability."""
     rows = evaluate.unique_scores(score_log(spark, data_dir))
     return evaluate.score_quantiles(rows, [0.1, 0.25, 0.5, 0.75, 0.9])
+
+
+CALIBRATION_BINS = 10
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of each model's logged probabilities.
+
+    Scored rows fall into ten equal-width p1 bins (p1 = 1 joins the top
+    bin). Per (model_name, bin): rows, the mean predicted p1 and the
+    observed share of label 1. A calibrated model has the two close in
+    every bin.
+    """
+    rows = scored(spark, data_dir)
+    bins = CALIBRATION_BINS
+    b = F.least(F.floor(F.col("p1") * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    return (
+        rows.withColumn("bin", b)
+        .groupBy("model_name", "bin")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("p1").alias("mean_p1"),
+            F.avg(F.col(prepare.LABEL).cast("double")).alias("observed_share"),
+        )
+        .select(
+            "model_name",
+            "bin",
+            (F.col("bin") / F.lit(float(bins))).alias("p1_low"),
+            ((F.col("bin") + 1) / F.lit(float(bins))).alias("p1_high"),
+            "rows",
+            "mean_p1",
+            "observed_share",
+        )
+    )

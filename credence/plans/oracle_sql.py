@@ -563,3 +563,25 @@ _ROW_VECTOR = "[" + ", ".join(
 ASSEMBLED_VECTORS = f"""
 WITH {_DICTIONARY}
 SELECT r.Loan_ID, r.side, r.label, {_ROW_VECTOR} AS features FROM split_rows r"""
+
+# Ten equal-width bins of p1 per model: predicted mean against observed share of label 1.
+SCORE_CALIBRATION = f"""
+WITH {_SCORED},
+b AS (SELECT *, CAST(least(floor(p1 * 10), 9) AS INTEGER) AS bin FROM scored)
+SELECT model_name, bin, bin / 10.0 AS p1_low, (bin + 1) / 10.0 AS p1_high, count(*) AS rows,
+       avg(p1) AS mean_p1, avg(CAST(label AS DOUBLE)) AS observed_share
+FROM b GROUP BY model_name, bin"""
+
+# Data lines per delivered file and outcome: 'good' or the quarantine reason.
+INTAKE_OUTCOMES = f"""
+WITH {_LINES},
+judged AS (
+  SELECT *, CASE WHEN header IS NULL THEN 'missing_header'
+                 WHEN NOT list_has_all(header, {_REQUIRED_LIST}) THEN 'bad_header'
+                 WHEN trim(text) = '' THEN 'blank'
+                 WHEN len(fields) <> len(header) THEN 'field_count'
+                 {_BAD_INTEGER}
+            END AS reason
+  FROM data
+)
+SELECT file_name, coalesce(reason, 'good') AS outcome, count(*) AS lines FROM judged GROUP BY ALL"""

@@ -58,6 +58,8 @@ CASES = {
     "feature_layout": (feature_reports.feature_layout, oracle_sql.FEATURE_LAYOUT),
     "csv_intake_parse": (intake.csv_intake_parse, oracle_sql.PARSED_INTAKE_LINES),
     "csv_scan_infer": (intake.csv_scan_infer, oracle_sql.INFERRED_CSV_TYPES),
+    "score_calibration": (monitoring.score_calibration, oracle_sql.SCORE_CALIBRATION),
+    "intake_file_report": (intake.intake_file_report, oracle_sql.INTAKE_OUTCOMES),
 }
 
 
