@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credence.functions.columns import class_probability, encode_label, threshold_class
+from credence.operators.joins import hot_keys, skew_safe_join
 from credence.operators.prepare import ID, LABEL, STATUS
 
 PROBABILITIES = "detailed_prediction.probabilities"
@@ -68,11 +69,12 @@ def scored_rows(scores: DataFrame, applications: DataFrame, key: str = ID, extra
 
     Columns: score_id, id, model_name, model_version, scored_at, p0, p1,
     ``extra``, label, branch_code and prediction (1 when p1 > 0.5). The id
-    join shuffles both sides on the id; adaptive execution splits the
-    partition of an id scored very often.
+    join is skew-safe: ids scored very often (found by a per-id count over
+    the log) join through a broadcast of their few application facts.
     """
     facts = application_facts(applications, key)
-    joined = unique_scores(scores, extra).join(facts, on=key, how="inner")
+    hot = hot_keys(scores, key)
+    joined = skew_safe_join(unique_scores(scores, extra), facts, key, "inner", hot=hot)
     return joined.withColumn("prediction", threshold_class("p1"))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credence.operators.prepare import FORM_FIELDS, ID, STATUS
+from credence.operators.joins import skew_safe_join
 from credence.session import row_count_at_most
 
 # Commas that are followed by an even number of quotes lie outside quotes.
@@ -56,9 +57,11 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def _with_headers(data: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each line with its file's header facts: broadcast when the file count is
+    bounded, else a skew-safe join (a file holding many lines is not one task)."""
     if row_count_at_most(headers, MAX_BROADCAST_FILES):
-        headers = F.broadcast(headers)
-    return data.join(headers, on="file_name", how="left")
+        return data.join(F.broadcast(headers), on="file_name", how="left")
+    return skew_safe_join(data, headers, "file_name", how="left")
 
 
 def _header_facts(headers: DataFrame, required: Sequence[str], columns: Sequence[str]) -> DataFrame:
