@@ -20,13 +20,16 @@ MAX_HOT_KEYS = 1000
 
 
 def hot_keys(df: DataFrame, key: str, max_keys: int = MAX_HOT_KEYS) -> list:
-    """Keys holding more than 1 / ``max_keys`` of the rows (at most ``max_keys`` values)."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).persist()
-    try:
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        return [r[0] for r in counts.where(F.col("n") > F.lit(total / max_keys)).collect()]
-    finally:
-        counts.unpersist()
+    """Keys holding more than 1 / ``max_keys`` of the rows (at most ``max_keys`` values).
+
+    One aggregation finds the total and the largest per-key count; only
+    when some key is hot does a second one list the hot keys.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total, largest = counts.agg(F.sum("n"), F.max("n")).first()
+    if not largest or largest <= total / max_keys:
+        return []
+    return [r[0] for r in counts.where(F.col("n") > F.lit(total / max_keys)).collect()]
 
 
 def skew_safe_join(
