@@ -305,8 +305,10 @@ def search(
     result = SearchResult()
     best_auc = None
     since_gain = 0
+    first = None
     for cand in candidates(families)[:max_models]:
         model = fit_classifier(train, cols, cand.build, one_hot=cand.one_hot, scale=cand.scale)
+        first = first or (cand.name, model)
         auc = auc_of(score(model, validation))
         result.leaderboard.append((cand.name, cand.family, auc))
         if auc is not None and (best_auc is None or auc > best_auc):
@@ -316,6 +318,7 @@ def search(
             since_gain += 1
             if since_gain >= stopping_rounds:
                 break
-    if result.best_model is None:
-        result.best_name, result.best_model = result.leaderboard[0][0], model
+    if result.best_model is None and first is not None:
+        # No candidate had a defined AUC (validation lacks a class): keep the first.
+        result.best_name, result.best_model = first
     return result
