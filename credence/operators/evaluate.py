@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,16 +112,31 @@ def confusion_cells(label: Column, prediction: Column) -> list[Column]:
     ]
 
 
+def score_buckets(per_score: DataFrame, score: str = "s", buckets: int = AUC_BUCKETS) -> DataFrame:
+    """Add ``b``: equal-depth buckets of the distinct scores, in score order.
+
+    Boundaries are approximate quantiles of the distinct scores (at most
+    ``buckets`` values reach the driver), so each bucket holds about
+    1 / ``buckets`` of them however the scores cluster; the bucketizer
+    finds a score's bucket by binary search.
+    """
+    probabilities = [i / buckets for i in range(1, buckets)]
+    cuts = per_score.agg(F.percentile_approx(F.col(score), probabilities, 10 * buckets)).first()[0] or []
+    splits = [float("-inf")] + sorted({float(c) for c in cuts if c is not None}) + [float("inf")]
+    return Bucketizer(splits=splits, inputCol=score, outputCol="b").transform(per_score)
+
+
 def auc(scored: DataFrame, group: Sequence[str], score: str = "p1", label: str = LABEL) -> DataFrame:
     """Exact area under the ROC curve per group, ties counted half.
 
     AUC = sum over positive rows of (negatives with a lower score + half
     the negatives with an equal score) / (positives * negatives). Rows are
-    first collapsed to one count pair per distinct score. Scores are then
-    cut into ``AUC_BUCKETS`` monotone buckets: a window over each bucket
-    counts negatives below each score inside it, and a window over the
-    bucket totals (bounded by ``AUC_BUCKETS`` rows per group) adds the
-    negatives of all lower buckets. Null when a group lacks either class.
+    first collapsed to one count pair per distinct score, and the distinct
+    scores are cut into equal-depth, score-ordered buckets. A window over
+    each (group, bucket) counts negatives below each score inside it, and
+    a window over the bucket totals (at most ``AUC_BUCKETS`` rows per
+    group) adds the negatives of all lower buckets. No pairs of rows are
+    formed. Null when a group lacks either class.
     """
     group = list(group)
     s = F.col(score).cast("double")
@@ -129,10 +145,7 @@ def auc(scored: DataFrame, group: Sequence[str], score: str = "p1", label: str =
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("double").alias("pos"),
         F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("double").alias("neg"),
     )
-    bucket = F.least(
-        F.greatest(F.floor(F.col("s") * F.lit(AUC_BUCKETS)), F.lit(0)), F.lit(AUC_BUCKETS - 1)
-    ).cast("int")
-    per_score = per_score.withColumn("b", bucket)
+    per_score = score_buckets(per_score)
     within = Window.partitionBy(*group, "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     per_score = per_score.withColumn("neg_below_in_b", F.coalesce(F.sum("neg").over(within), F.lit(0.0)))
     buckets = per_score.groupBy(*group, "b").agg(F.sum("neg").alias("b_neg"))

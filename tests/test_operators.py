@@ -329,3 +329,22 @@ def test_model_pipeline_indexes_equal_string_indexer(spark):
     b = theirs.transform(rows).select("Loan_ID", *cols.index_columns)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert features.dictionary_sizes(ours) == [len(l) for l in profile.labels]
+
+
+def test_auc_exact_when_scores_cluster(spark):
+    import random
+
+    rng = random.Random(5)
+    # Made-up scores packed into a range narrower than any fixed-width bucket.
+    rows = [("m", l, 0.5 + rng.randrange(0, 3000) * 1e-9 + l * 1e-7) for l in (rng.choice([0, 1]) for _ in range(4000))]
+    df = spark.createDataFrame(rows, "model_name string, label int, p1 double")
+    got = evaluate.auc(df, ["model_name"]).first()["auc"]
+    pos = sorted(p for _, l, p in rows if l == 1)
+    neg = sorted(p for _, l, p in rows if l == 0)
+    import bisect
+
+    u = sum(bisect.bisect_left(neg, p) + 0.5 * (bisect.bisect_right(neg, p) - bisect.bisect_left(neg, p)) for p in pos)
+    assert got == pytest.approx(u / (len(pos) * len(neg)), abs=1e-12)
+    buckets = evaluate.score_buckets(df.select(F.col("p1").alias("s")).distinct())
+    largest = buckets.groupBy("b").count().agg(F.max("count")).first()[0]
+    assert largest < 50
