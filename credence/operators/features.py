@@ -108,13 +108,18 @@ def dictionary_report(train: DataFrame, categorical: Sequence[str]) -> DataFrame
 
     Adds one row per column for null with index equal to the dictionary
     size. Computed as a Spark aggregation over (column, value) pairs; the
-    window runs over one row per distinct value of a column.
+    ranking window holds one row per distinct value of a column, and a
+    column with more than ``MAX_CATEGORY_VALUES`` values is refused first,
+    as model fitting refuses it.
     """
     pairs = train.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in categorical])).alias("p")
     ).select("p.column", "p.value")
     counts = pairs.groupBy("column", "value").count()
     entries = counts.where(F.col("value").isNotNull())
+    wide = entries.groupBy("column").count().where(F.col("count") > MAX_CATEGORY_VALUES).collect()
+    if wide:
+        raise ValueError(f"columns {[r['column'] for r in wide]} have too many distinct values to be categories")
     order = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value").asc())
     ranked = entries.select(
         "column", "value", (F.row_number().over(order) - 1).cast("double").alias("index"), "count"
