@@ -73,3 +73,21 @@ def test_job_matches_reference_sql(spark, name, folder):
     want = duckdb_rows(path, sql)
     assert len(got) == len(want), f"{name}: {len(got)} rows, reference has {len(want)}"
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["monthly_approval_rates", "late_arrival_report", "score_drift_by_month", "resubmission_audit"])
+def test_months_are_utc_in_any_session_zone(spark, name):
+    job, sql = CASES[name]
+    path = data_dir("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = rows_of(job(spark, path).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if name == "resubmission_audit":
+        # Timestamps come back as local wall-clock values; compare the months and counts only.
+        got = [r[:3] + r[5:] for r in got]
+        want = [r[:3] + r[5:] for r in duckdb_rows(path, sql)]
+    else:
+        want = duckdb_rows(path, sql)
+    assert got == want
