@@ -585,3 +585,11 @@ judged AS (
   FROM data
 )
 SELECT file_name, coalesce(reason, 'good') AS outcome, count(*) AS lines FROM judged GROUP BY ALL"""
+
+# Test rows per branch (an id's smallest branch code): the row counts behind the forest's per-branch accuracy.
+TEST_ROWS_PER_BRANCH = f"""
+WITH {_SPLIT_ROWS},
+branches AS (SELECT Loan_ID, min(branch_code) AS branch_code FROM loan_applications GROUP BY Loan_ID)
+SELECT b.branch_code, count(*) AS rows
+FROM split_rows s JOIN branches b ON s.Loan_ID = b.Loan_ID
+WHERE s.side = 'test' GROUP BY b.branch_code"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from credence.functions.columns import class_probability
 from credence.operators import evaluate, features, models, prepare, split
+from credence.operators.joins import skew_safe_join
 from credence.plans import common
 from credence.session import materialize, run_folder
 
@@ -207,3 +208,19 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = common.fit_split_forest(spark, data_dir)
     models.model_settings(spark, fitted.model).write.parquet(f"{folder}/settings")
     return models.feature_importances(spark, fitted.model, fitted.columns)
+
+
+def forest_branch_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the fitted forest per branch.
+
+    A test row's branch is the smallest branch code among its id's
+    labelled rows. Shows whether a branch (one holds about a tenth of all
+    rows) is modelled worse than the rest. The branch lookup is a
+    skew-safe join on the id; the per-branch counts combine map-side.
+    """
+    fitted = common.fit_split_forest(spark, data_dir)
+    test = models.score(fitted.model, common.test_side(fitted.split), keep=[prepare.ID, prepare.LABEL])
+    branches = common.applications(spark, data_dir).groupBy(prepare.ID).agg(F.min("branch_code").alias("branch_code"))
+    rows = skew_safe_join(test, branches, prepare.ID, "inner")
+    right = (F.col(prepare.LABEL) == F.col("prediction")).cast("double")
+    return rows.groupBy("branch_code").agg(F.count(F.lit(1)).alias("rows"), F.avg(right).alias("accuracy"))

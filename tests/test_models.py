@@ -223,3 +223,10 @@ def test_flow_runs_on_other_column_names(spark, folder):
     scored = models.score(model, sides, keep=["doc_id", "quality"])
     assert scored.count() == rows.count()
     assert normalize(scored.agg(F.min("p1"), F.max("p1")).first()[0]) >= 0
+
+
+def test_forest_branch_holdout_accuracy(spark, folder):
+    got = training.forest_branch_holdout_accuracy(spark, folder).collect()
+    want = dict(duckdb_rows(folder, oracle_sql.TEST_ROWS_PER_BRANCH))
+    assert {r["branch_code"]: r["rows"] for r in got} == want
+    assert all(0.0 <= r["accuracy"] <= 1.0 for r in got)
