@@ -17,6 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     Imputer,
     OneHotEncoder,
+    SQLTransformer,
     StandardScaler,
     StringIndexer,
     StringIndexerModel,
@@ -164,36 +165,46 @@ def median_imputer(numeric: Sequence[str]) -> Imputer:
 
 @dataclass(frozen=True)
 class ColumnProfile:
-    """What one pass over the training rows learns: usable columns and dictionaries."""
+    """What one pass over the training rows learns: usable columns, dictionaries, medians."""
 
     columns: FeatureColumns
     labels: tuple[tuple[str, ...], ...]
+    medians: tuple[float, ...] = ()
 
 
 def profile_columns(train: DataFrame, cols: FeatureColumns, max_values: int = MAX_CATEGORY_VALUES) -> ColumnProfile:
-    """Learn every dictionary and each numeric column's presence in one pass.
-
-    Columns are stacked into (column, value) pairs, with numerics reduced
-    to present/absent, and counted with a map-side partial aggregation,
-    so the shuffle holds distinct pairs only. Dictionary sizes are checked
-    on that distributed table before any entry reaches the driver: a
-    category with more than ``max_values`` values (an id or free text) is
-    an error. Numeric columns without a non-null value are left out, as
-    they cannot get a median.
+    """Learn every dictionary and each numeric column's median in one pass.
+
+    Columns are stacked into (column, value) pairs, numerics reduced to
+    'present' with their value carried for a mergeable quantile sketch,
+    and counted with a map-side partial aggregation, so the shuffle holds
+    distinct pairs only. Dictionary sizes are checked on that distributed
+    table before any entry reaches the driver: a category with more than
+    ``max_values`` values (an id or free text) is an error. Numeric
+    columns without a non-null value are left out, as they have no median.
     """
     if not cols.categorical and not cols.numeric:
         return ColumnProfile(cols, ())
-    pairs = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols.categorical]
+    none = F.lit(None).cast("double")
+    pairs = [
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"), none.alias("x"))
+        for c in cols.categorical
+    ]
     pairs += [
-        F.struct(F.lit(c).alias("column"), F.when(F.col(c).isNotNull(), F.lit("present")).alias("value"))
+        F.struct(
+            F.lit(c).alias("column"),
+            F.when(F.col(c).isNotNull(), F.lit("present")).alias("value"),
+            F.col(c).cast("double").alias("x"),
+        )
         for c in cols.numeric
     ]
+    accuracy = int(round(1.0 / MEDIAN_RELATIVE_ERROR))
     counts = (
         train.select(F.explode(F.array(*pairs)).alias("p"))
-        .select("p.column", "p.value")
+        .select("p.column", "p.value", "p.x")
         .where(F.col("value").isNotNull())
         .groupBy("column", "value")
-        .count()
+        .agg(F.count(F.lit(1)).alias("count"), F.percentile_approx("x", 0.5, accuracy).alias("median"))
         .persist()
     )
     try:
@@ -203,15 +214,26 @@ def profile_columns(train: DataFrame, cols: FeatureColumns, max_values: int = MA
             raise ValueError(f"columns {wide} have too many distinct values to be categories")
         numeric = tuple(c for c in cols.numeric if sizes.get(c, 0) > 0)
         entries: dict[str, list[tuple[int, str]]] = {c: [] for c in cols.categorical}
-        if cols.categorical:
-            rows = counts.where(F.col("column").isin(list(cols.categorical))).collect()
-            for r in rows:
+        medians: dict[str, float] = {}
+        for r in counts.where(F.col("column").isin(list(cols.categorical) + list(numeric))).collect():
+            if r["column"] in entries:
                 entries[r["column"]].append((r["count"], r["value"]))
+            else:
+                medians[r["column"]] = float(r["median"])
     finally:
         counts.unpersist()
     # Most frequent first; equal counts by value in code-point order.
     labels = tuple(tuple(v for _, v in sorted(entries[c], key=lambda e: (-e[0], e[1]))) for c in cols.categorical)
-    return ColumnProfile(FeatureColumns(cols.categorical, numeric), labels)
+    return ColumnProfile(FeatureColumns(cols.categorical, numeric), labels, tuple(medians[c] for c in numeric))
+
+
+def median_filler(numeric: Sequence[str], medians: Sequence[float]) -> SQLTransformer:
+    """A saved-with-the-model stage that fills numeric nulls with learned medians."""
+    fills = ", ".join(
+        f"coalesce(CAST(`{c}` AS DOUBLE), CAST({float(m)!r} AS DOUBLE)) AS `{c}{FILLED_SUFFIX}`"
+        for c, m in zip(numeric, medians)
+    )
+    return SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__")
 
 
 def column_guard(train: DataFrame, cols: FeatureColumns) -> FeatureColumns:
@@ -227,11 +249,13 @@ def fit_feature_stages(
     scale: bool = False,
     output: str = FEATURES,
     labels: Sequence[Sequence[str]] | None = None,
+    medians: Sequence[float] | None = None,
 ) -> PipelineModel:
     """Fit indexers (and optionally imputer, one-hot encoder, scaler) on train.
 
-    ``labels`` are dictionaries already learned by ``profile_columns``; without
-    them a ``StringIndexer`` learns them in its own pass. Without
+    ``labels`` and ``medians`` are what ``profile_columns`` learned; without
+    them a ``StringIndexer`` and an ``Imputer`` learn them in passes of
+    their own. Without
     imputation the assembled vector keeps NaN for numeric nulls; with it,
     each null takes the column's training median. Nothing here looks at
     any row but the training rows.
@@ -251,7 +275,10 @@ def fit_feature_stages(
                 )
     numeric = list(cols.numeric)
     if impute and numeric:
-        stages.append(median_imputer(numeric))
+        if medians is None:
+            stages.append(median_imputer(numeric))
+        else:
+            stages.append(median_filler(numeric, medians))
         numeric = [c + FILLED_SUFFIX for c in numeric]
     categories = cols.index_columns
     if one_hot and categories:

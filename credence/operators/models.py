@@ -77,7 +77,13 @@ def fit_classifier(
     """
     profile = profile_columns(train, cols)
     feature_model = fit_feature_stages(
-        train, profile.columns, impute=impute, one_hot=one_hot, scale=scale, labels=profile.labels
+        train,
+        profile.columns,
+        impute=impute,
+        one_hot=one_hot,
+        scale=scale,
+        labels=profile.labels,
+        medians=profile.medians,
     )
     assembled = feature_model.transform(train).select(F.col(label).cast("double").alias(label), FEATURES)
     estimator = make_estimator(feature_model, assembled)

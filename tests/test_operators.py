@@ -348,3 +348,23 @@ def test_auc_exact_when_scores_cluster(spark):
     buckets = evaluate.score_buckets(df.select(F.col("p1").alias("s")).distinct())
     largest = buckets.groupBy("b").count().agg(F.max("count")).first()[0]
     assert largest < 50
+
+
+def test_profile_medians_within_rank_bound(spark):
+    from tests.conftest import data_dir
+
+    train = common.train_side(common.split_rows(spark, data_dir("sf0.01")))
+    cols = common.model_columns(train.drop("side"))
+    profile = features.profile_columns(train, cols)
+    for c, m in zip(profile.columns.numeric, profile.medians):
+        values = sorted(r[0] for r in train.select(c).where(F.col(c).isNotNull()).collect())
+        n = len(values)
+        assert m in values
+        assert sum(v < m for v in values) <= 0.5 * n + 0.001 * n
+        assert sum(v <= m for v in values) >= 0.5 * n - 0.001 * n
+
+
+def test_median_filler_fills_only_nulls(spark):
+    df = spark.createDataFrame([(1, None), (None, 2.5)], "a int, b double")
+    out = features.median_filler(["a", "b"], [7.0, 0.25]).transform(df).collect()
+    assert [(r["a_filled"], r["b_filled"]) for r in out] == [(1.0, 0.25), (7.0, 2.5)]
