@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from credence.functions.columns import class_probability, encode_label, threshold_class
 from credence.operators.joins import hot_keys, skew_safe_join
 from credence.operators.prepare import ID, LABEL, STATUS
+from credence.session import checkpoint_root
 
 PROBABILITIES = "detailed_prediction.probabilities"
 # Score buckets for the exact AUC: each bucket's distinct scores are ranked
 # in one window, and the bucket totals (at most this many per group) in another.
-AUC_BUCKETS = 4096
+AUC_BUCKETS = 1024
 
 
 def probability_columns(scores: DataFrame) -> DataFrame:
@@ -145,7 +146,10 @@ def auc(scored: DataFrame, group: Sequence[str], score: str = "p1", label: str =
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("double").alias("pos"),
         F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("double").alias("neg"),
     )
-    per_score = score_buckets(per_score)
+    # The distinct-score table is small and read three times (sketch, two windows):
+    # checkpoint it so the scores upstream are computed once.
+    checkpoint_root(scored.sparkSession)
+    per_score = score_buckets(per_score.checkpoint(eager=True))
     within = Window.partitionBy(*group, "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     per_score = per_score.withColumn("neg_below_in_b", F.coalesce(F.sum("neg").over(within), F.lit(0.0)))
     buckets = per_score.groupBy(*group, "b").agg(F.sum("neg").alias("b_neg"))
