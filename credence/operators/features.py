@@ -24,7 +24,6 @@ from pyspark.ml.feature import (
     VectorAssembler,
     VectorIndexer,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -304,11 +303,6 @@ def dictionary_sizes(model: PipelineModel) -> list[int]:
     return [len(labels) for stage in model.stages if isinstance(stage, StringIndexerModel) for labels in stage.labelsArray]
 
 
-def vector_slots(df: DataFrame, column: str = FEATURES, size: int | None = None) -> DataFrame:
-    """Vectors as (slot, value) rows, one per slot, for reports and checks."""
-    return df.select(F.posexplode(vector_to_array(F.col(column))).alias("slot", "value"))
-
-
 def fit_vector_indexer(train_vectors: DataFrame, column: str = FEATURES, max_categories: int = 32):
     """Find slots with at most ``max_categories`` values and index them.
 

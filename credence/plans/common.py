@@ -118,7 +118,3 @@ def align_to_training(df: DataFrame, target: T.StructType, keep: list[str] | Non
 def prepared_new_applications(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Every new application (duplicates kept) with training column types."""
     return align_to_training(new_applications(spark, data_dir), training_types(spark, data_dir), keep)
-
-
-def labelled_scores(scored: DataFrame) -> DataFrame:
-    return scored.select("side", "label", "prediction")
