@@ -20,21 +20,31 @@ from credence.sources.tables import SCORE_LOG
 from credence.streaming.sources import run_available, table_stream
 
 
-def counts_stream(scores: DataFrame) -> DataFrame:
-    unique = (
-        scores.where(F.col("detailed_prediction").isNotNull())
-        .select("score_id", "model_name", class_probability(F.col(PROBABILITIES), "1").alias("p1"))
-        .dropDuplicates(["score_id"])
+def counts_stream(scores: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+    """Per (model_name, prediction) running counts, each score_id counted once.
+
+    By default every score_id seen stays in state, which is exact for any
+    arrival order. With ``dedupe_within`` (for example '7 days') copies are
+    only recognised within that event-time delay of the watermark on
+    scored_at, which bounds the state; rows older than the watermark are
+    then dropped as late, so use it only when deliveries are that timely.
+    """
+    rows = scores.where(F.col("detailed_prediction").isNotNull()).select(
+        "score_id", "model_name", "scored_at", class_probability(F.col(PROBABILITIES), "1").alias("p1")
     )
+    if dedupe_within is None:
+        unique = rows.dropDuplicates(["score_id"])
+    else:
+        unique = rows.withWatermark("scored_at", dedupe_within).dropDuplicatesWithinWatermark(["score_id"])
     return unique.groupBy("model_name", threshold_class("p1").alias("prediction")).count()
 
 
-def start_counts(scores: DataFrame, folder: str, checkpoint: str):
+def start_counts(scores: DataFrame, folder: str, checkpoint: str, dedupe_within: str | None = None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
     return (
-        counts_stream(scores)
+        counts_stream(scores, dedupe_within)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)

@@ -148,3 +148,13 @@ def test_registered_streaming_jobs(spark):
         assert r["good_lines"] + r["bad_lines"] + r["header_lines"] == sizes[r["file_name"]]
     good = intake.csv_intake_parse(spark, folder).count()
     assert sum(r["good_lines"] for r in counts) == good
+
+
+def test_prediction_counts_with_bounded_dedupe_state(spark, folders):
+    folder = data_dir(SF)
+    staged = _cut(f"{folder}/model_scores.parquet", folders["staging"], 3, seed=4)
+    _arrive(staged, folders["source"])
+    stream = parquet_stream(spark, folders["source"], max_files_per_trigger=1)
+    run_available(prediction_counts.start_counts(stream, folders["out"], folders["checkpoint"], dedupe_within="3650 days"))
+    got = rows_of(prediction_counts.latest_counts(spark, folders["out"]).collect())
+    assert got == rows_of(monitoring.prediction_distribution(spark, folder).collect())
