@@ -127,29 +127,39 @@ def score_buckets(per_score: DataFrame, score: str = "s", buckets: int = AUC_BUC
     return Bucketizer(splits=splits, inputCol=score, outputCol="b").transform(per_score)
 
 
-def auc(scored: DataFrame, group: Sequence[str], score: str = "p1", label: str = LABEL) -> DataFrame:
-    """Exact area under the ROC curve per group, ties counted half.
+def score_counts(scored: DataFrame, group: Sequence[str], score: str = "p1", label: str = LABEL) -> DataFrame:
+    """(group..., s, pos, neg): label counts per distinct score, checkpointed.
 
-    AUC = sum over positive rows of (negatives with a lower score + half
-    the negatives with an equal score) / (positives * negatives). Rows are
-    first collapsed to one count pair per distinct score, and the distinct
-    scores are cut into equal-depth, score-ordered buckets. A window over
-    each (group, bucket) counts negatives below each score inside it, and
-    a window over the bucket totals (at most ``AUC_BUCKETS`` rows per
-    group) adds the negatives of all lower buckets. No pairs of rows are
-    formed. Null when a group lacks either class.
+    The table is small (one row per distinct score and group) and feeds
+    several metrics, so it is checkpointed to the session's checkpoint
+    folder and the scores upstream are computed once. A null or NaN score
+    stays as its own row (it predicts class 0 but has no rank).
     """
-    group = list(group)
     s = F.col(score).cast("double")
-    valid = scored.where(s.isNotNull() & ~F.isnan(s) & F.col(label).isin(0, 1))
-    per_score = valid.groupBy(*group, s.alias("s")).agg(
+    counts = scored.where(F.col(label).isin(0, 1)).groupBy(*group, s.alias("s")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("double").alias("pos"),
         F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("double").alias("neg"),
     )
-    # The distinct-score table is small and read three times (sketch, two windows):
-    # checkpoint it so the scores upstream are computed once.
     checkpoint_root(scored.sparkSession)
-    per_score = score_buckets(per_score.checkpoint(eager=True))
+    return counts.checkpoint(eager=True)
+
+
+def cells_from_counts(counts: DataFrame, group: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    """(group..., rows, tp, fp, tn, fn) at a strict threshold from score counts."""
+    above = F.coalesce(F.col("s") > F.lit(float(threshold)), F.lit(False))
+    return counts.groupBy(*group).agg(
+        (F.sum("pos") + F.sum("neg")).cast("bigint").alias("rows"),
+        F.sum(F.when(above, F.col("pos")).otherwise(0)).cast("bigint").alias("tp"),
+        F.sum(F.when(above, F.col("neg")).otherwise(0)).cast("bigint").alias("fp"),
+        F.sum(F.when(~above, F.col("neg")).otherwise(0)).cast("bigint").alias("tn"),
+        F.sum(F.when(~above, F.col("pos")).otherwise(0)).cast("bigint").alias("fn"),
+    )
+
+
+def auc_from_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Exact AUC per group from score counts (see ``auc``)."""
+    group = list(group)
+    per_score = score_buckets(counts.where(F.col("s").isNotNull() & ~F.isnan("s")))
     within = Window.partitionBy(*group, "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     per_score = per_score.withColumn("neg_below_in_b", F.coalesce(F.sum("neg").over(within), F.lit(0.0)))
     buckets = per_score.groupBy(*group, "b").agg(F.sum("neg").alias("b_neg"))
@@ -168,6 +178,21 @@ def auc(scored: DataFrame, group: Sequence[str], score: str = "p1", label: str =
     )
 
 
+def auc(scored: DataFrame, group: Sequence[str], score: str = "p1", label: str = LABEL) -> DataFrame:
+    """Exact area under the ROC curve per group, ties counted half.
+
+    AUC = sum over positive rows of (negatives with a lower score + half
+    the negatives with an equal score) / (positives * negatives). Rows are
+    first collapsed to one count pair per distinct score, and the distinct
+    scores are cut into equal-depth, score-ordered buckets. A window over
+    each (group, bucket) counts negatives below each score inside it, and
+    a window over the bucket totals (at most ``AUC_BUCKETS`` rows per
+    group) adds the negatives of all lower buckets. No pairs of rows are
+    formed. Null when a group lacks either class.
+    """
+    return auc_from_counts(score_counts(scored, group, score, label), group)
+
+
 def auc_value(scored: DataFrame, score: str = "p1", label: str = LABEL) -> float | None:
     """AUC of a whole scored table as a Python float (one row reaches the driver)."""
     row = auc(scored.withColumn("_all", F.lit(1)), ["_all"], score, label).first()

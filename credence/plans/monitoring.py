@@ -81,21 +81,23 @@ def accuracy_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models ranked by exact AUC of their logged scores."""
-    rows = scored(spark, data_dir)
-    counts = rows.groupBy("model_name").agg(F.count(F.lit(1)).alias("rows"))
-    aucs = counts.join(evaluate.auc(rows, ["model_name"]), "model_name", "left")
+    counts = evaluate.score_counts(scored(spark, data_dir), ["model_name"])
+    rows = counts.groupBy("model_name").agg((F.sum("pos") + F.sum("neg")).cast("bigint").alias("rows"))
+    aucs = rows.join(evaluate.auc_from_counts(counts, ["model_name"]), "model_name", "left")
     return evaluate.rank_by_auc(aucs, "model_name").select("model_name", "rows", "auc", "rank")
 
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (model_name, model_version): confusion cells, accuracy and AUC."""
-    rows = scored(spark, data_dir)
+    """Per (model_name, model_version): confusion cells, accuracy and AUC.
+
+    Cells and AUC both come from one checkpointed table of label counts
+    per distinct score, so the score log is de-duplicated and joined once.
+    """
     group = ["model_name", "model_version"]
-    cells = rows.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("rows"), *evaluate.confusion_cells(F.col(prepare.LABEL), F.col("prediction"))
-    )
+    counts = evaluate.score_counts(scored(spark, data_dir), group)
+    cells = evaluate.cells_from_counts(counts, group, threshold=0.5)
     cells = cells.withColumn("accuracy", (F.col("tp") + F.col("tn")) / F.col("rows"))
-    return cells.join(evaluate.auc(rows, group), group, "left")
+    return cells.join(evaluate.auc_from_counts(counts, group), group, "left")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
