@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.llm import (
-    decontamination, html_text, line_dedup, mixing, near_duplicates, repeated_passages, token_counts, toxicity,
+    decontamination, embedding_links, html_text, language_model, line_dedup, mixing, near_duplicates, repeated_passages, token_counts, toxicity,
 )
 from credence.sources.tables import read_table
 
@@ -63,10 +63,23 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, severity, toxic``: expected toxicity grade of every document; half a grade or more is toxic."""
     docs = read_table(spark, data_dir, "documents")
     model = toxicity.fit_severity(docs, read_table(spark, data_dir, "labels"), "toxic")
-    return model.severity(docs).withColumn("toxic", F.col("severity") >= 0.5)
+    scored = model.with_severity(docs.select("doc_id", "text")).drop("text")
+    return scored.withColumn("toxic", F.col("severity") >= toxicity.TOXIC_SEVERITY)
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_sha256``: what is left of every document without repeated passages."""
     kept = repeated_passages.without_repeated_passages(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 chance of every document under a model that learned from six documents in seven."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    return language_model.score_texts(read_table(spark, data_dir, "documents"), held_out)
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``vec_id, n_links, component_id, kept``: near-duplicate embeddings; the smallest id of a component is kept."""
+    links = embedding_links.link_embeddings(read_table(spark, data_dir, "embeddings"))
+    return links.withColumn("kept", F.col("vec_id") == F.col("component_id"))

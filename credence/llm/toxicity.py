@@ -27,6 +27,8 @@ MAX_LABELLED_ROWS = 20_000
 # A word becomes a feature when at least this share of the labelled texts has it.
 MIN_TEXT_SHARE = 0.005
 MAX_GRADES = 100
+# With the grades 0 and 1, texts from here on count as toxic.
+TOXIC_SEVERITY = 0.5
 
 
 @dataclass
@@ -38,23 +40,27 @@ class SeverityModel:
     regression: LogisticRegressionModel | None
     shifts: list[float]
 
-    def severity(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``id_col`` and ``severity``, the expected grade, for each row of ``docs``.
+    def with_severity(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """All rows and columns of ``docs`` plus ``severity``, the expected grade.
 
         Null and empty texts have no words and get the severity of an empty
-        text. With a single known grade that grade is the answer.
+        text. With a single known grade that grade is the answer. A column
+        that is already called ``severity`` is replaced.
         """
-        lowest = self.grades[0] if self.grades else 0.0
+        lowest = float(self.grades[0]) if self.grades else 0.0
         if self.regression is None:
-            return docs.select(id_col, F.lit(float(lowest)).alias("severity"))
-        texts = docs.select(F.col(id_col), plain_words(F.col(text_col)).alias("_words"))
+            return docs.withColumn("severity", F.lit(lowest))
+        columns = [c for c in docs.columns if c != "severity"]
+        # The row travels as one value, so its column names cannot clash with those of the model.
+        rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"), plain_words(F.col(text_col)).alias("_words"))
         no_shift = F.array(*[F.lit(0.0)] * len(self.shifts))
-        rows = _with_features(self.vocabulary.transform(texts).withColumn("_shift", no_shift))
-        margin = vector_to_array("_margins")[1]
-        steps = np.diff(self.grades)
-        above = [F.lit(float(s)) / (1 + F.exp(-(F.col("_margin") + F.lit(float(b))))) for s, b in zip(steps, self.shifts)]
-        scored = self.regression.transform(rows).withColumn("_margin", margin)
-        return scored.select(id_col, (F.lit(float(lowest)) + sum(above)).alias("severity"))
+        rows = _with_features(self.vocabulary.transform(rows).withColumn("_shift", no_shift))
+        scored = self.regression.transform(rows).withColumn("_margin", vector_to_array("_margins")[1])
+        above = [
+            F.lit(float(step)) / (1 + F.exp(-(F.col("_margin") + F.lit(float(shift)))))
+            for step, shift in zip(np.diff(self.grades), self.shifts)
+        ]
+        return scored.select("_row", (F.lit(lowest) + sum(above)).alias("severity")).select("_row.*", "severity")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
