@@ -7,7 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credence.session import materialize, run_folder
+from credence.session import materialize, row_count_at_most, run_folder
+
+# Ids (8 bytes each) up to which they are sent to every task.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -78,3 +81,11 @@ def similar_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
         return groups
     joined = groups.select(F.col("group").alias("a"), F.col("id").alias("b")).unionByName(more.select("a", "b"))
     return connected_groups(joined)
+
+
+def with_some(docs: DataFrame, some: DataFrame) -> DataFrame:
+    """Join documents with the rows there are for some of them; other texts are not shuffled when the ids are few."""
+    ids = some.select("id")
+    if row_count_at_most(ids, MAX_BROADCAST_IDS):
+        docs = docs.join(F.broadcast(ids), "id", "left_semi")
+    return docs.join(some, "id")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credence.llm.groups import similar_groups
+from credence.llm.groups import similar_groups, with_some
 from credence.llm.hashing import GOLDEN, mix, word_hashes
 from credence.llm.text import slices, split_words
 from credence.session import materialize, run_folder
@@ -61,7 +61,7 @@ def sim_hashes(words: np.ndarray, which: np.ndarray, weights: np.ndarray, offset
     if len(cuts) > len(firsts):
         lanes = np.add.reduceat(lanes, firsts, axis=0, dtype=np.int32)
     total = np.add.reduceat(weights[which].astype(np.int64), offsets[:-1])
-    return np.packbits(2 * lanes.astype(np.int32) > total[:, None], axis=1).view(np.uint32).astype(np.int64)
+    return np.packbits(2 * lanes.astype(np.int32) > total[:, None], axis=1).view(np.int32)
 
 
 def _signed_lines(docs: DataFrame) -> DataFrame:
@@ -93,30 +93,29 @@ def _signed_lines(docs: DataFrame) -> DataFrame:
                 pa.array(line_no[long_enough].astype(np.int32)),
                 pa.array(k1.view(np.int64)),
                 pa.array(k2.view(np.int64)),
-                pa.FixedSizeListArray.from_arrays(pa.array(blocks.ravel()), BLOCKS).cast(pa.list_(pa.int64())),
+                pa.FixedSizeListArray.from_arrays(pa.array(blocks.ravel()), BLOCKS).cast(pa.list_(pa.int32())),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["id", "line_no", "k1", "k2", "blocks"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {id_type}, line_no int, k1 long, k2 long, blocks array<long>")
+    return docs.mapInArrow(sign, f"id {id_type}, line_no int, k1 long, k2 long, blocks array<int>")
 
 
-def _similar_lines(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of lines (``a, b``: structs of document id and line number) alike enough by edit distance."""
+def _similar_lines(pairs: DataFrame, places: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of lines (``a, b``: numbers that ``places`` locates) alike enough by edit distance."""
     pairs = materialize(pairs, run_folder(docs.sparkSession, "line-pairs"))
     if pairs.isEmpty():
         return pairs
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    wanted = wanted.select("line.id", "line.line_no").groupBy("id").agg(F.collect_list("line_no").alias("lines"))
+    wanted = places.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id")
+    wanted = wanted.groupBy("line.id").agg(F.collect_list(F.struct("line.line_no", F.col("id").alias("number"))).alias("lines"))
     wanted = materialize(wanted, run_folder(docs.sparkSession, "line-places"))
-    cut = docs.join(wanted, "id").select("id", "lines", F.split("text", "\n").alias("all_lines"))
-    cut = cut.select("id", F.explode(F.transform("lines", lambda k: F.struct(k.alias("line_no"), F.get("all_lines", k).alias("text")))).alias("l"))
+    cut = with_some(docs, wanted).select("lines", F.split("text", "\n").alias("all_lines"))
+    text_of = lambda k: F.struct(k["number"].alias("number"), F.get("all_lines", k["line_no"]).alias("text"))
+    cut = cut.select(F.explode(F.transform("lines", text_of)).alias("l"))
     plain = F.translate(F.btrim(F.regexp_replace(F.lower("l.text"), PUNCTUATION, " ")), "123456789", "000000000")
-    lines = materialize(
-        cut.select(F.struct("id", "l.line_no").alias("line"), plain.alias("text")), run_folder(docs.sparkSession, "line-texts")
-    )
-    both = pairs.join(lines.select(F.col("line").alias("b"), F.col("text").alias("b_text")), "b")
-    both = both.join(lines.select(F.col("line").alias("a"), F.col("text").alias("a_text")), "a")
+    lines = materialize(cut.select("l.number", plain.alias("text")), run_folder(docs.sparkSession, "line-texts"))
+    both = pairs.join(lines.select(F.col("number").alias("b"), F.col("text").alias("b_text")), "b")
+    both = both.join(lines.select(F.col("number").alias("a"), F.col("text").alias("a_text")), "a")
     both = both.withColumn("most", F.floor(F.greatest(F.length("a_text"), F.length("b_text")) * (1 - similarity) + 1e-9).cast("int"))
     # The limit lets Spark stop early; it returns -1 beyond it.
     return both.where(F.expr("levenshtein(a_text, b_text, most) >= 0")).select("a", "b")
@@ -128,15 +127,23 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, id_col: str = "doc_
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = materialize(_signed_lines(docs), run_folder(spark, "signed-lines"))
     place = F.struct("id", "line_no")
-    distinct = signed.groupBy("k1", "k2").agg(F.min(F.struct(place.alias("line"), F.col("blocks"))).alias("first"))
-    distinct = materialize(distinct.select("k1", "k2", "first.*"), run_folder(spark, "distinct-lines"))
-    buckets = distinct.select(F.col("line").alias("id"), F.posexplode("blocks").alias("block", "bits"))
-    buckets = buckets.select("id", (F.col("bits") * BLOCKS + F.col("block")).alias("key"))
-    groups = similar_groups(buckets, lambda pairs: _similar_lines(pairs, docs, similarity), "lines")
+    distinct = signed.groupBy("k1", "k2").agg(F.min(place).alias("line"), F.first("blocks").alias("blocks"))
+    distinct = materialize(distinct, run_folder(spark, "distinct-lines"))
+    # One number stands for a line while groups form; should two lines share k1, the later one is only matched exactly.
+    numbered = distinct.join(distinct.groupBy("k1").agg(F.min("k2").alias("k2")), ["k1", "k2"])
+    buckets = numbered.select(F.col("k1").alias("id"), F.posexplode("blocks").alias("block", "bits"))
+    buckets = buckets.select("id", (F.col("bits").cast("long") * BLOCKS + F.col("block")).alias("key"))
+    places = numbered.select(F.col("k1").alias("id"), "line")
+    groups = similar_groups(buckets, lambda pairs: _similar_lines(pairs, places, docs, similarity), "lines")
     # What stays is the first line of each group; every other occurrence goes.
-    kept = distinct.join(groups, distinct["line"] == groups["id"], "left").select("k1", "k2", F.coalesce("group", "line").alias("kept"))
-    placed = signed.select("k1", "k2", place.alias("line")).join(kept, ["k1", "k2"]).where("line <> kept")
-    return placed.groupBy("line.id").agg(F.collect_set("line.line_no").alias("removed"))
+    placed = numbered.select("k1", "k2", "line").join(groups, F.col("k1") == F.col("id"))
+    firsts = placed.groupBy("group").agg(F.min("line").alias("kept"))
+    in_groups = placed.join(firsts, "group").select("k1", "k2", "kept")
+    repeated = signed.groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("k1", "k2")
+    touched = in_groups.select("k1", "k2").unionByName(repeated).distinct()
+    kept = distinct.join(touched, ["k1", "k2"]).join(in_groups, ["k1", "k2"], "left").select("k1", "k2", F.coalesce("kept", "line").alias("kept"))
+    lines = signed.select("k1", "k2", place.alias("line")).join(kept, ["k1", "k2"]).where("line <> kept")
+    return lines.groupBy("line.id").agg(F.collect_set("line.line_no").alias("removed"))
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = 0.9, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credence.llm.groups import similar_groups
+from credence.llm.groups import MAX_BROADCAST_IDS, similar_groups
 from credence.llm.hashing import GOLDEN, mix, shingle_hashes, word_hashes
 from credence.llm.text import slices, split_words
 from credence.session import materialize, row_count_at_most, run_folder
@@ -31,8 +31,6 @@ SHINGLE_WORDS = 5
 # 24 bands of 4: a pair at similarity 0.8 is missed with a chance of 3 in a million.
 BANDS, ROWS = 24, 4
 COMPONENTS = BANDS * ROWS
-# Ids (8 bytes each) up to which they are sent to every task to pick their texts.
-MAX_BROADCAST_IDS = 1_000_000
 
 
 def bag_signatures(shingles: np.ndarray, owner: np.ndarray, n_bags: int) -> np.ndarray:

@@ -23,6 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from credence.llm.groups import MAX_BROADCAST_IDS, with_some
 from credence.llm.hashing import mix, word_hashes
 from credence.llm.text import join_words, slices, split_words
 from credence.session import materialize, row_count_at_most, run_folder
@@ -33,8 +34,6 @@ ANCHOR_WORDS = 10
 SHARD_WORDS = 128
 # A shard with more different passages than this is cut into single windows.
 MAX_PASSAGES = 5_000
-# Ids (8 bytes each) up to which they are sent to every task.
-MAX_BROADCAST_IDS = 1_000_000
 BASE = 0xD6E8FEB86659FD93
 
 
@@ -240,7 +239,7 @@ def repeated_word_ranges(docs: DataFrame, window: int = WINDOW_WORDS, id_col: st
     shards = first.where("n > 1").select("anchor", F.xxhash64("first.id", F.floor(F.col("first.at") / SHARD_WORDS)).alias("shard"))
     marks = anchors.join(shards, "anchor").groupBy("id").agg(F.collect_list(F.struct("at", "shard")).alias("marks"))
     marks = materialize(marks, run_folder(spark, "anchor-marks"))
-    marked = _with_some(docs, marks)
+    marked = with_some(docs, marks)
     passages = materialize(_passages(marked, window).withColumn("passage", F.xxhash64("words")), run_folder(spark, "passages"))
 
     def judged(rows: DataFrame) -> DataFrame:
@@ -258,14 +257,6 @@ def repeated_word_ranges(docs: DataFrame, window: int = WINDOW_WORDS, id_col: st
     return found.where(F.size("ranges") > 0).groupBy("id").agg(F.flatten(F.collect_list(placed)).alias("ranges"))
 
 
-def _with_some(docs: DataFrame, some: DataFrame) -> DataFrame:
-    """Join documents with the rows there are for some of them; other texts are not shuffled when the ids are few."""
-    ids = some.select("id")
-    if row_count_at_most(ids, MAX_BROADCAST_IDS):
-        docs = docs.join(F.broadcast(ids), "id", "left_semi")
-    return docs.join(some, "id")
-
-
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_words, n_removed, kept``: each document's words outside repeated windows, joined by one space.
 
@@ -293,7 +284,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_co
             columns = [batch.column("id"), pa.array(n_words), pa.array(n_words - n_kept), kept]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "n_removed", "kept"])
 
-    changed = _with_some(docs, ranges)
+    changed = with_some(docs, ranges)
     ids = ranges.select("id")
     ids = F.broadcast(ids) if row_count_at_most(ids, MAX_BROADCAST_IDS) else ids
     unchanged = docs.join(ids, "id", "left_anti").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))

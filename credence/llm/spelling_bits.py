@@ -8,11 +8,12 @@ import pyarrow as pa
 from credence.llm.hashing import GOLDEN, mix
 
 # What each predictor sees: how many bytes before the one that it predicts, and whether also the text's kind.
-PREDICTORS = ((1, True), (2, True), (3, True), (4, True), (3, False), (5, False))
+PREDICTORS = ((1, True), (2, True), (3, True), (4, False))
 SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
 GATES = 24  # Weight sets, chosen by the bit's place in its byte and the byte's place in the word.
 WORDS_AT_ONCE = 20_000
+WORDS_PER_STEP = 5_000
 
 
 class Bits:
@@ -64,19 +65,20 @@ def odds_table(seen: np.ndarray, own: int) -> np.ndarray:
 
 
 def start_weights() -> np.ndarray:
-    return np.tile(np.append(np.full(len(PREDICTORS), 0.25), 0.0), (GATES, 1))
+    return np.tile(np.append(np.full(len(PREDICTORS), 0.35), 0.0), (GATES, 1))
 
 
 def mixed(inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Chance of a one: the gate's weighted sum of log odds, squashed and kept off 0 and 1."""
+    weights = weights.astype(np.float32)
     total = sum(inputs[k] * weights[gates, k] for k in range(len(inputs)))
     return np.clip(1 / (1 + np.exp(-np.clip(total, -30, 30))), 1e-6, 1 - 1e-6)
 
 
 def learn(weights: np.ndarray, words: pa.Array, kinds: np.ndarray, odds: np.ndarray, rate: float) -> np.ndarray:
     """One online step per group of words: move each gate's weights against its coding errors."""
-    for start in range(0, len(words), 2_000):
-        bits = Bits(words.slice(start, 2_000), kinds[start : start + 2_000])
+    for start in range(0, len(words), WORDS_PER_STEP):
+        bits = Bits(words.slice(start, WORDS_PER_STEP), kinds[start : start + WORDS_PER_STEP])
         inputs, gates = bits.inputs(odds), bits.gates.ravel()
         error = (bits.bits - mixed(inputs, bits.gates, weights)).ravel()
         n = np.maximum(np.bincount(gates, minlength=GATES), 1)
