@@ -133,7 +133,8 @@ def score_counts(scored: DataFrame, group: Sequence[str], score: str = "p1", lab
     The table is small (one row per distinct score and group) and feeds
     several metrics, so it is checkpointed to the session's checkpoint
     folder and the scores upstream are computed once. A null or NaN score
-    stays as its own row (it predicts class 0 but has no rank).
+    stays as its own row without a rank; null predicts class 0 and NaN, which
+    Spark orders above all numbers, class 1.
     """
     s = F.col(score).cast("double")
     counts = scored.where(F.col(label).isin(0, 1)).groupBy(*group, s.alias("s")).agg(

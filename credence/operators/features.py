@@ -24,19 +24,19 @@ from pyspark.ml.feature import (
     VectorAssembler,
     VectorIndexer,
 )
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from credence.operators.prepare import ID, LABEL
+from credence.operators.ranking import rank_in_groups
+from credence.session import materialize, run_folder
 
 FEATURES = "features"
 INDEX_SUFFIX = "Index"
 FILLED_SUFFIX = "_filled"
 # Trees need one bin per category plus the unknown bucket; 32 is MLlib's default.
 DEFAULT_MAX_BINS = 32
-# A column with more distinct values than this is treated as an id or free text.
-MAX_CATEGORY_VALUES = 1000
 # Relative error of the approximate medians used to fill numeric nulls.
 MEDIAN_RELATIVE_ERROR = 0.0005
 
@@ -107,23 +107,16 @@ def dictionary_report(train: DataFrame, categorical: Sequence[str]) -> DataFrame
     """(column, value, index, count) of every learned dictionary entry.
 
     Adds one row per column for null with index equal to the dictionary
-    size. Computed as a Spark aggregation over (column, value) pairs; the
-    ranking window holds one row per distinct value of a column, and a
-    column with more than ``MAX_CATEGORY_VALUES`` values is refused first,
-    as model fitting refuses it.
+    size. Computed as a Spark aggregation over (column, value) pairs, ranked
+    by a distributed sort, so a dictionary may have any number of entries.
     """
     pairs = train.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in categorical])).alias("p")
     ).select("p.column", "p.value")
-    counts = pairs.groupBy("column", "value").count()
+    counts = materialize(pairs.groupBy("column", "value").count(), run_folder(train.sparkSession, "dictionaries"))
     entries = counts.where(F.col("value").isNotNull())
-    wide = entries.groupBy("column").count().where(F.col("count") > MAX_CATEGORY_VALUES).collect()
-    if wide:
-        raise ValueError(f"columns {[r['column'] for r in wide]} have too many distinct values to be categories")
-    order = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value").asc())
-    ranked = entries.select(
-        "column", "value", (F.row_number().over(order) - 1).cast("double").alias("index"), "count"
-    )
+    ranked = rank_in_groups(entries, "column", [F.col("count").desc(), F.col("value").asc()])
+    ranked = ranked.select("column", "value", F.col("rank").cast("double").alias("index"), "count")
     sizes = entries.groupBy("column").agg(F.count(F.lit(1)).cast("double").alias("size"))
     nulls = (
         sizes.join(counts.where(F.col("value").isNull()).select("column", "count"), "column", "left")
@@ -171,15 +164,14 @@ class ColumnProfile:
     medians: tuple[float, ...] = ()
 
 
-def profile_columns(train: DataFrame, cols: FeatureColumns, max_values: int = MAX_CATEGORY_VALUES) -> ColumnProfile:
+def profile_columns(train: DataFrame, cols: FeatureColumns) -> ColumnProfile:
     """Learn every dictionary and each numeric column's median in one pass.
 
     Columns are stacked into (column, value) pairs, numerics reduced to
     'present' with their value carried for a mergeable quantile sketch,
     and counted with a map-side partial aggregation, so the shuffle holds
-    distinct pairs only. Dictionary sizes are checked on that distributed
-    table before any entry reaches the driver: a category with more than
-    ``max_values`` values (an id or free text) is an error. Numeric
+    distinct pairs only. The dictionaries reach the driver, as an indexer
+    keeps them there; leave ids and free text out of ``cols``. Numeric
     columns without a non-null value are left out, as they have no median.
     """
     if not cols.categorical and not cols.numeric:
@@ -208,9 +200,6 @@ def profile_columns(train: DataFrame, cols: FeatureColumns, max_values: int = MA
     )
     try:
         sizes = {r["column"]: r["n"] for r in counts.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-        wide = [c for c in cols.categorical if sizes.get(c, 0) > max_values]
-        if wide:
-            raise ValueError(f"columns {wide} have too many distinct values to be categories")
         numeric = tuple(c for c in cols.numeric if sizes.get(c, 0) > 0)
         entries: dict[str, list[tuple[int, str]]] = {c: [] for c in cols.categorical}
         medians: dict[str, float] = {}

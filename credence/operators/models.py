@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from credence.functions.columns import threshold_class
 from credence.operators.features import (
     DEFAULT_MAX_BINS,
     FEATURES,
+    FILLED_SUFFIX,
     FeatureColumns,
     dictionary_sizes,
     fit_feature_stages,
@@ -220,10 +221,15 @@ def model_settings(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def feature_importances(spark: SparkSession, model: PipelineModel, cols: FeatureColumns) -> DataFrame:
-    """(slot, name, importance) of the tree model, named by the feature layout."""
-    importances = model.stages[-1].featureImportances.toArray()
-    layout = cols.layout()
-    rows = [(slot, name, float(importances[slot]) if slot < len(importances) else 0.0) for slot, name, _ in layout]
+    """(slot, name, importance) of the tree model, named by the feature layout.
+
+    The fit leaves out numeric columns without a training value; such a slot
+    has importance 0, and the others keep their own.
+    """
+    inputs = next(s for s in model.stages if isinstance(s, VectorAssembler)).getInputCols()
+    importances = dict(zip(inputs, model.stages[-1].featureImportances.toArray().tolist()))
+    sources = {name: name if kind == "category" else name + FILLED_SUFFIX for _, name, kind in cols.layout()}
+    rows = [(slot, name, importances.get(sources[name], 0.0)) for slot, name, _ in cols.layout()]
     return spark.createDataFrame(rows, "slot int, name string, importance double")
 
 

@@ -66,18 +66,20 @@ def project_model_columns(
     coded: Iterable[str] = CODED_CATEGORIES,
     status: str | None = STATUS,
     zero_value: str = "Y",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Project rows to the model's columns: id, fields (codes as text), label.
 
     Every input row gives one output row; values are not trimmed or
     case-folded. With ``status=None`` (unlabelled rows) no label is added.
+    Columns in ``keep`` follow as they are.
     """
     coded = set(coded)
     cols: list[Column] = [F.col(key)]
     cols += [F.col(c).cast("string").alias(c) if c in coded else F.col(c) for c in fields]
     if status is not None:
         cols.append(encode_label(status, zero_value).alias(LABEL))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:

@@ -57,7 +57,9 @@ def cardinality_check(df: DataFrame, columns: Sequence[str], bin_limit: int = TR
     aggregation, then counted per column. ``too_many`` flags columns whose
     values plus the unknown bucket exceed the tree bin limit.
     """
-    pairs = string_value_pairs(df, columns).where(F.col("value").isNotNull()).distinct()
+    # Long values are told apart by their hash, so that the text itself is not shuffled.
+    short = F.when(F.length("value") > 64, F.sha2("value", 256)).otherwise(F.col("value"))
+    pairs = string_value_pairs(df, columns).where(F.col("value").isNotNull()).select("column", short.alias("value")).distinct()
     counts = pairs.groupBy("column").agg(F.count(F.lit(1)).alias("distinct_values"))
     cols = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
     return cols.join(counts, "column", "left").select(

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from credence.functions.columns import lossless_cast
 from credence.operators import features, models, prepare, split
-from credence.session import materialize, run_folder
+from credence.session import checkpoint_root, materialize, run_folder
 from credence.sources.tables import HOLDOUT_PINS, LABELLED, UNLABELLED, read_table
 
 SEED = 42
@@ -54,11 +54,30 @@ def split_rows(spark: SparkSession, data_dir: str, check_classes: bool = True) -
 def written_split(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The pinned split written once (partitioned by side) and read back.
 
-    Model fits and reports read the written table, so the de-duplicating
+    Without ``folder`` the jobs of one application share a written split for
+    as long as its input stays the same. Model fits and reports read the written table, so the de-duplicating
     shuffle runs once and lineage is cut before the many passes of a fit.
     """
-    folder = folder or run_folder(spark, "split")
-    return materialize(split_rows(spark, data_dir), folder, partition_by=["side"])
+    if folder:
+        return materialize(split_rows(spark, data_dir), folder, partition_by=["side"])
+    key = (spark.sparkContext.applicationId, checkpoint_root(spark), data_dir, _input_state(spark, data_dir))
+    if key not in _WRITTEN_SPLITS:
+        folder = run_folder(spark, "split")
+        materialize(split_rows(spark, data_dir), folder, partition_by=["side"])
+        _WRITTEN_SPLITS[key] = folder
+    return spark.read.parquet(_WRITTEN_SPLITS[key])
+
+
+# Splits written by this application, by the state of their input.
+_WRITTEN_SPLITS: dict[tuple, str] = {}
+
+
+def _input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes when a file of the labelled table or a pin does; reads no column of the table."""
+    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    files = applications(spark, data_dir).select(*file).distinct()
+    both = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first() for df in (files, pins(spark, data_dir))]
+    return tuple(value for row in both for value in row)
 
 
 def train_side(df: DataFrame) -> DataFrame:

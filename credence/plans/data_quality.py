@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from credence.functions.columns import encode_label, utc_month
 from credence.operators import features, prepare, profile
 from credence.plans import common
+from credence.session import materialize, row_count_at_most, run_folder
+from credence.sources.tables import LABELLED, UNLABELLED
 
 DAY_MICROS = 86_400_000_000
 LATE_AFTER_DAYS = 30
@@ -61,7 +63,8 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval share of distinct labelled rows per application month and area."""
-    rows = common.applications(spark, data_dir).distinct()
+    # Landing paths can be kilobytes long: a hash tells them apart in the shuffle.
+    rows = common.applications(spark, data_dir).withColumn("source_file", F.sha2("source_file", 256)).distinct()
     approved = (encode_label(prepare.STATUS) == 0).cast("int")
     return (
         rows.groupBy(utc_month("applied_at").alias("month"), "Property_Area")
@@ -84,19 +87,60 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def resubmission_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids with more than one distinct prepared row, with their history.
 
-    Both aggregations are hash-partitioned by id, so their join needs no
-    further shuffle.
+    One scan: rows collapse to distinct prepared rows with their counts and
+    times first, then to ids.
     """
-    apps = common.applications(spark, data_dir)
-    raw = apps.groupBy(prepare.ID).agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.min("applied_at").alias("first_applied"),
-        F.max("applied_at").alias("last_applied"),
+    rows = prepare.project_model_columns(common.applications(spark, data_dir), keep=["applied_at"])
+    distinct = rows.groupBy(*[c for c in rows.columns if c != "applied_at"]).agg(
+        F.count(F.lit(1)).alias("n"), F.min("applied_at").alias("first"), F.max("applied_at").alias("last")
     )
-    distinct = prepare.prepare_rows(apps).groupBy(prepare.ID).agg(
-        F.count(F.lit(1)).alias("distinct_rows"), F.sort_array(F.collect_set(prepare.LABEL)).alias("labels")
+    per_id = distinct.groupBy(prepare.ID).agg(
+        F.sum("n").alias("raw_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.min("first").alias("first_applied"),
+        F.max("last").alias("last_applied"),
+        F.sort_array(F.collect_set(prepare.LABEL)).alias("labels"),
     )
-    many = distinct.where(F.col("distinct_rows") >= 2)
-    return many.join(raw, prepare.ID).select(
-        prepare.ID, "raw_rows", "distinct_rows", "first_applied", "last_applied", "labels"
+    return per_id.where(F.col("distinct_rows") >= 2)
+
+
+# Spellings up to which the repaired values are sent to every task.
+MAX_BROADCAST_SPELLINGS = 1_000_000
+SPELLED_COLUMNS = ["Gender", "Married", "Dependents", "Education", "Self_Employed", "Property_Area"]
+OUTER_SPACE = r"(?U)^\s+|\s+$"
+
+
+def category_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge category values that differ only in case or outer white space.
+
+    A category takes its most frequent trimmed spelling among the labelled
+    applications, else among the new ones (ties: smallest). Writes both
+    repaired tables; returns (table_name, column, value, repaired, rows).
+    """
+    tables = {LABELLED: common.applications(spark, data_dir), UNLABELLED: common.new_applications(spark, data_dir)}
+    folder = run_folder(spark, "category_spelling_repair")
+    counts = None
+    for name, rows in tables.items():
+        pairs = profile.string_value_pairs(rows, SPELLED_COLUMNS).where("value is not null")
+        part = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name))
+        counts = part if counts is None else counts.unionByName(part)
+    trimmed = F.regexp_replace("value", OUTER_SPACE, "")
+    counts = materialize(counts.withColumn("form", trimmed).withColumn("category", F.lower(trimmed)), f"{folder}/values")
+    forms = counts.groupBy("column", "category", "form").agg(
+        *[F.sum(F.when(F.col("table_name") == t, F.col("rows")).otherwise(0)).alias(t) for t in tables]
     )
+    most = lambda t: F.min(F.when(F.col(t) > 0, F.struct((-F.col(t)).alias("n"), F.col("form"))))["form"]
+    spelling = F.nullif(F.coalesce(*map(most, tables)), F.lit("")).alias("repaired")
+    spellings = forms.groupBy("column", "category").agg(spelling)
+    repaired = materialize(counts.join(spellings, ["column", "category"]), f"{folder}/spellings")
+
+    known = repaired.select("column", "value", "repaired").distinct()
+    few = row_count_at_most(known, MAX_BROADCAST_SPELLINGS)
+    for name, rows in tables.items():
+        fixed = rows
+        for c in SPELLED_COLUMNS:
+            own = known.where(F.col("column") == c).select(F.col("value").alias("_value"), F.col("repaired").alias("_repaired"))
+            joined = fixed.join(F.broadcast(own) if few else own, F.col(c) == F.col("_value"), "left")
+            fixed = joined.withColumn(c, F.col("_repaired")).drop("_value", "_repaired")
+        fixed.write.parquet(f"{folder}/{name}")
+    return repaired.select("table_name", "column", "value", "repaired", "rows")

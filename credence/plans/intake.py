@@ -11,8 +11,6 @@ from credence.session import materialize, run_folder
 from credence.sources import intake
 from credence.sources.tables import INTAKE_LINES, read_table
 
-LABELLED_MARKER = "/labelled_"
-
 
 def intake_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, INTAKE_LINES)
@@ -42,8 +40,8 @@ def csv_intake_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column types inferred over all labelled delivered files."""
-    lines = intake_lines(spark, data_dir).where(F.col("file_name").contains(LABELLED_MARKER))
-    return intake.infer_column_types(lines)
+    lines = intake_lines(spark, data_dir)
+    return intake.infer_column_types(intake.in_files(lines, intake.labelled_files(lines)))
 
 
 def csv_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,15 +52,16 @@ def csv_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "csv_forest_report")
     good, _ = parse_and_write(spark, intake_lines(spark, data_dir), folder)
-    is_labelled = F.col("file_name").contains(LABELLED_MARKER)
-    labelled = prepare.prepare_rows(good.where(is_labelled))
-    split.require_binary(labelled)
+    with_status = intake.labelled_files(intake_lines(spark, data_dir))
+    labelled = intake.in_files(good, with_status)
+    split.require_binary(prepare.project_model_columns(labelled).select(prepare.LABEL))
+    labelled = prepare.prepare_rows(labelled)
     rows = materialize(
         split.random_split(labelled, seed=common.SEED, ratio=common.RATIO).drop("u"), f"{folder}/split", ["side"]
     )
     cols = common.model_columns(rows.drop("side"))
     model = models.fit_forest(common.train_side(rows), cols, num_trees=50, seed=common.SEED)
-    unlabelled = prepare.project_model_columns(good.where(~is_labelled), status=None)
+    unlabelled = prepare.project_model_columns(intake.in_files(good, with_status, "left_anti"), status=None)
     predictions = materialize(
         models.score(model, unlabelled, keep=[prepare.ID]), f"{folder}/predictions"
     )

@@ -164,3 +164,20 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
             "observed_share",
         )
     )
+
+
+def scored_application_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged score with its application as loaded by the time of the score.
+
+    Redelivered scores count once. Of an application's rows loaded by then the
+    latest wins: by load time, then application time, then form fields. A score
+    without such a row keeps nulls. Rows never meet by application, only by
+    score, so an application that is scored very often stays spread out.
+    """
+    scores = read_table(spark, data_dir, SCORE_LOG).select("score_id", prepare.ID, "model_name", "model_version", "scored_at")
+    version = F.struct("loaded_at", "applied_at", *prepare.FORM_FIELDS).alias("version")
+    versions = common.applications(spark, data_dir).select(F.col(prepare.ID).alias("_id"), version).distinct()
+    scores = scores.dropDuplicates(["score_id"])
+    loaded = (F.col(prepare.ID) == F.col("_id")) & (F.col("version.loaded_at") <= F.col("scored_at"))
+    latest = scores.join(versions, loaded, "left").groupBy(*scores.columns).agg(F.max("version").alias("v"))
+    return latest.select(*scores.columns, "v.loaded_at", *[f"v.{c}" for c in prepare.FORM_FIELDS])

@@ -593,3 +593,31 @@ branches AS (SELECT Loan_ID, min(branch_code) AS branch_code FROM loan_applicati
 SELECT b.branch_code, count(*) AS rows
 FROM split_rows s JOIN branches b ON s.Loan_ID = b.Loan_ID
 WHERE s.side = 'test' GROUP BY b.branch_code"""
+
+SCORED_SNAPSHOTS = """
+WITH s AS (SELECT DISTINCT score_id, Loan_ID, model_name, model_version, scored_at FROM model_scores),
+fits AS (
+  SELECT s.*, a.* EXCLUDE (Loan_ID), row_number() OVER (
+    PARTITION BY s.score_id ORDER BY a.loaded_at DESC NULLS LAST, a.applied_at DESC, a.Gender DESC NULLS LAST,
+    a.Married DESC NULLS LAST, a.Dependents DESC NULLS LAST, a.Education DESC, a.Self_Employed DESC NULLS LAST,
+    a.ApplicantIncome DESC, a.CoapplicantIncome DESC, a.LoanAmount DESC NULLS LAST, a.Loan_Amount_Term DESC NULLS LAST,
+    a.Credit_History DESC NULLS LAST, a.Property_Area DESC) AS k
+  FROM s LEFT JOIN loan_applications a ON a.Loan_ID = s.Loan_ID AND a.loaded_at <= s.scored_at
+)
+SELECT score_id, Loan_ID, model_name, model_version, scored_at, loaded_at, Gender, Married, Dependents, Education,
+       Self_Employed, ApplicantIncome, CoapplicantIncome, LoanAmount, Loan_Amount_Term, Credit_History, Property_Area
+FROM fits WHERE k = 1"""
+
+_SPELLED = ["Gender", "Married", "Dependents", "Education", "Self_Employed", "Property_Area"]
+_SPELLED_VALUES = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS col, {c} AS value, count(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}"
+    for t in ("loan_applications", "new_applications")
+    for c in _SPELLED
+)
+
+CATEGORY_SPELLINGS = f"""
+WITH v AS (SELECT *, trim(value, ' ' || chr(9) || chr(10) || chr(13) || chr(160)) AS form FROM ({_SPELLED_VALUES})),
+f AS (SELECT col, lower(form) AS category, form, table_name, sum(n) AS n FROM v GROUP BY ALL),
+best AS (SELECT col, category, form, row_number() OVER (PARTITION BY col, category ORDER BY table_name, n DESC, form) AS k FROM f)
+SELECT v.table_name, v.col, v.value, nullif(best.form, ''), v.n
+FROM v JOIN best ON best.col = v.col AND best.category = lower(v.form) AND best.k = 1"""

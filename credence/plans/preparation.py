@@ -129,7 +129,8 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (label, side) counts and shares after a checked two-class split."""
-    rows = split.stratified_split(common.prepared(spark, data_dir), seed=common.SEED, ratio=common.RATIO)
+    split.require_binary(prepare.project_model_columns(common.applications(spark, data_dir)).select(prepare.LABEL))
+    rows = split.random_split(common.prepared(spark, data_dir), seed=common.SEED, ratio=common.RATIO).drop("u")
     return split.stratified_counts(rows)
 
 
@@ -177,7 +178,7 @@ def nested_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of ids on two sides, pins outside test, and rows lost (all 0 when right)."""
     prepared = common.prepared(spark, data_dir)
-    rows = common.with_inner_split(split.pinned_split(prepared, common.pins(spark, data_dir)))
+    rows = common.with_inner_split(common.split_rows(spark, data_dir))
     pinned = common.pins(spark, data_dir).select(prepare.ID).distinct().withColumn("pinned", F.lit(True))
     flags = rows.groupBy(prepare.ID).agg(
         F.max(F.col("split") == split.TRAIN).alias("t"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from credence.operators import evaluate, features, models, prepare, split
 from credence.operators.joins import skew_safe_join
 from credence.plans import common
 from credence.session import materialize, run_folder
+from credence.sources.csv_files import read_csv_table
 
 
 def _side_accuracy(scored: DataFrame) -> DataFrame:
@@ -224,3 +226,31 @@ def forest_branch_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFr
     rows = skew_safe_join(test, branches, prepare.ID, "inner")
     right = (F.col(prepare.LABEL) == F.col("prediction")).cast("double")
     return rows.groupBy("branch_code").agg(F.count(F.lit(1)).alias("rows"), F.avg(right).alias("accuracy"))
+
+
+def forest_from_tables(labelled: DataFrame, unlabelled: DataFrame, pins: DataFrame) -> DataFrame:
+    """Train the forest on any labelled table and score an unlabelled one with the saved model.
+
+    Rows are prepared, checked for two classes, split and pinned as in
+    ``forest_train_report``. The split, the model and the predictions are
+    written. Returns row counts per (side, label, prediction); 'new' rows have
+    no label.
+    """
+    spark = labelled.sparkSession
+    folder = run_folder(spark, "forest_from_tables")
+    split.require_binary(prepare.project_model_columns(labelled).select(prepare.LABEL))
+    rows = split.pinned_split(prepare.prepare_rows(labelled), pins, seed=common.SEED, ratio=common.RATIO, check_classes=False)
+    rows = materialize(rows, f"{folder}/split", ["side"])
+    cols = common.model_columns(rows.drop("side"))
+    models.fit_forest(common.train_side(rows), cols, num_trees=50, seed=common.SEED).write().save(f"{folder}/model")
+    model = PipelineModel.load(f"{folder}/model")
+    new = common.align_to_training(unlabelled, rows.drop("side").schema)
+    predictions = materialize(models.score(model, new, keep=[prepare.ID]), f"{folder}/predictions")
+    sides = models.score(model, rows, keep=["side", "label"]).groupBy("side", "label", "prediction").count()
+    scored = predictions.groupBy("prediction").count()
+    return sides.unionByName(scored.select(F.lit("new").alias("side"), F.lit(None).cast("int").alias("label"), "prediction", "count"))
+
+
+def forest_from_csv(spark: SparkSession, labelled_path: str, unlabelled_path: str, pins: DataFrame) -> DataFrame:
+    """``forest_from_tables`` for CSV files with headers; column types are inferred, empty fields are null."""
+    return forest_from_tables(read_csv_table(spark, labelled_path), read_csv_table(spark, unlabelled_path), pins)

@@ -17,6 +17,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str |
     reader = (
         spark.read.option("header", True)
         .option("nullValue", "")
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -32,6 +34,7 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     (
         df.write.option("header", True)
         .option("nullValue", "")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .mode("errorifexists")

@@ -24,8 +24,6 @@ from credence.operators.prepare import FORM_FIELDS, ID, STATUS
 from credence.operators.joins import skew_safe_join
 from credence.session import row_count_at_most
 
-# Commas that are followed by an even number of quotes lie outside quotes.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 INTEGER_PATTERN = "^[+-]?[0-9]+$"
 DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 BYTE_ORDER_MARK = "\ufeff"
@@ -42,8 +40,14 @@ def clean_line(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of a CSV line: split on commas outside quotes, quotes removed."""
-    return F.transform(F.split(text, FIELD_SEPARATOR, -1), lambda f: F.regexp_replace(f, '^"(.*)"$', "$1"))
+    """Fields of a CSV line: split on commas outside quotes, quotes removed.
+
+    Quotes are counted from the left: cut at quotes, every other piece lies
+    outside them. A line holds no line feed, so one can stand for a separator.
+    """
+    outside = lambda piece, k: F.when(k % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece)
+    marked = F.array_join(F.transform(F.split(text, '"', -1), outside), '"')
+    return F.transform(F.split(marked, "\n", -1), lambda f: F.regexp_replace(f, '^"(.*)"$', "$1"))
 
 
 def _cleaned(lines: DataFrame) -> DataFrame:
@@ -56,6 +60,18 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return _cleaned(lines.where(F.col("line_no") == 1)).select("file_name", split_fields(F.col("text")).alias("header"))
 
 
+def labelled_files(lines: DataFrame, status: str = STATUS) -> DataFrame:
+    """(file_name) of the files whose header has the ``status`` column."""
+    return file_headers(lines).where(F.array_contains("header", status)).select("file_name")
+
+
+def in_files(rows: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of the given files, or with ``how='left_anti'`` of all others."""
+    if row_count_at_most(files, MAX_BROADCAST_FILES):
+        files = F.broadcast(files)
+    return rows.join(files, "file_name", how)
+
+
 def _with_headers(data: DataFrame, headers: DataFrame) -> DataFrame:
     """Each line with its file's header facts: broadcast when the file count is
     bounded, else a skew-safe join (a file holding many lines is not one task)."""

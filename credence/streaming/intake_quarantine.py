@@ -1,178 +1,84 @@
-"""Intake lines parsed as they arrive, with per-file counts kept as state.
+"""Intake lines parsed as they arrive, counted and quarantined per file.
 
-A line can only be judged against its file's header, which may arrive in
-any batch. The state of each file therefore holds its header once seen,
-its running counts, and the lines that arrived before the header; those
-are judged as soon as the header comes. The rules match the batch parser
-in ``credence.sources.intake``.
+A line can only be judged against its file's header, which may arrive in any
+batch. Each batch stores the headers it brings, judges the lines whose header
+is known with the batch parser, and keeps the others in a table; they are
+judged in the batch that brings their header. Counts are stored per batch and
+added up when read.
 
-The sink is a foreachBatch writer that stores each batch's updated counts
-and quarantined lines under the batch id, overwriting on replay, so a
-restart from the checkpoint neither loses nor repeats a line.
+Everything a batch writes lies under its batch id and is overwritten on
+replay, and a batch reads only what earlier ones wrote, so a restart from the
+checkpoint neither loses nor repeats a line.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from credence.session import run_folder
 from credence.sources import intake
 from credence.sources.tables import INTAKE_LINES
-from credence.streaming.sources import latest_per_key, run_available, table_stream
-
-STATE_SCHEMA = "header string, good long, bad long, header_lines long, pending string"
-OUTPUT_SCHEMA = (
-    "kind string, file_name string, line_no long, line string, reason string, "
-    "good_lines long, bad_lines long, header_lines long"
-)
-# The rules of the batch parser, held as plain values: the state function
-# below runs in Python workers and is shipped by value, so it must not
-# need this package to be importable there.
-_SEPARATOR = re.compile(intake.FIELD_SEPARATOR)
-_QUOTED = re.compile(r'^"(.*)"$')
-_INTEGER = re.compile(intake.INTEGER_PATTERN)
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
-_BOM = intake.BYTE_ORDER_MARK
-_REQUIRED = tuple(intake.REQUIRED_COLUMNS)
-_INTEGERS = tuple(intake.INTEGER_COLUMNS)
-
-
-def clean_line(line: str) -> str:
-    """Remove a leading byte-order mark and a trailing carriage return."""
-    if line.startswith(_BOM):
-        line = line[1:]
-    return line[:-1] if line.endswith("\r") else line
-
-
-def split_fields(text: str) -> list[str]:
-    return [_QUOTED.sub(r"\1", f) for f in _SEPARATOR.split(text)]
-
-
-def line_reason(text: str, header: list[str]) -> str | None:
-    """Why a cleaned data line is bad under ``header``, or None when it is good."""
-    if any(c not in header for c in _REQUIRED):
-        return "bad_header"
-    if text.strip(" ") == "":
-        return "blank"
-    fields = split_fields(text)
-    if len(fields) != len(header):
-        return "field_count"
-    for c in _INTEGERS:
-        if c not in header:
-            continue
-        v = fields[header.index(c)]
-        if v != "" and (not _INTEGER.search(v) or not _INT_MIN <= int(v) <= _INT_MAX):
-            return f"not_integer:{c}"
-    return None
-
-
-def _judge(file_name: str, lines: list[tuple[int, str]], header: list[str]):
-    good, bad = 0, []
-    for line_no, line in lines:
-        reason = line_reason(clean_line(line), header)
-        if reason is None:
-            good += 1
-        else:
-            bad.append((line_no, line, reason))
-    return good, bad
-
-
-def update_file(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one file's new lines into its state; emit its counts and bad lines."""
-    (file_name,) = key
-    if state.exists:
-        header_json, good, bad, header_lines, pending_json = state.get
-    else:
-        header_json, good, bad, header_lines, pending_json = None, 0, 0, 0, "[]"
-    header = json.loads(header_json) if header_json else None
-    pending = [tuple(p) for p in json.loads(pending_json)]
-    arrived: list[tuple[int, str]] = []
-    for pdf in batches:
-        for line_no, line in zip(pdf["line_no"].tolist(), pdf["line"].tolist()):
-            if int(line_no) == 1:
-                header = split_fields(clean_line(line))
-                header_lines = 1
-            else:
-                arrived.append((int(line_no), line))
-    quarantined: list[tuple[int, str, str]] = []
-    if header is None:
-        pending += arrived
-    else:
-        g, b = _judge(file_name, pending + arrived, header)
-        good, bad, pending = good + g, bad + len(b), []
-        quarantined = b
-    state.update((json.dumps(header) if header is not None else None, good, bad, header_lines, json.dumps(pending)))
-    counts = pd.DataFrame(
-        {
-            "kind": ["counts"],
-            "file_name": [file_name],
-            "line_no": [None],
-            "line": [None],
-            "reason": [None],
-            "good_lines": [good],
-            "bad_lines": [bad],
-            "header_lines": [header_lines],
-        }
-    )
-    if quarantined:
-        rows = pd.DataFrame(quarantined, columns=["line_no", "line", "reason"])
-        rows.insert(0, "file_name", file_name)
-        rows.insert(0, "kind", "bad_line")
-        rows["good_lines"] = None
-        rows["bad_lines"] = None
-        rows["header_lines"] = None
-        counts = pd.concat([counts, rows], ignore_index=True)
-    yield counts
-
-
-def quarantine_updates(lines: DataFrame) -> DataFrame:
-    """Per-file state over a stream of (file_name, line_no, line)."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return (
-        lines.select("file_name", "line_no", "line")
-        .groupBy("file_name")
-        .applyInPandasWithState(update_file, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+from credence.streaming.sources import run_available, table_stream
+
+LINE_SCHEMA = "file_name string, line_no long, line string"
+
+
+def _earlier(spark: SparkSession, folder: str, table: str, batch_id: int) -> DataFrame:
+    """Lines that earlier batches stored in ``table``."""
+    if batch_id == 0:
+        return spark.createDataFrame([], LINE_SCHEMA)
+    rows = spark.read.schema(f"{LINE_SCHEMA}, batch long").parquet(f"{folder}/{table}")
+    return rows.where(F.col("batch") < batch_id).drop("batch")
+
+
+def judge_batch(lines: DataFrame, folder: str, batch_id: int) -> None:
+    """Judge one batch of (file_name, line_no, line); write headers, waiting lines, counts and quarantine."""
+    spark = lines.sparkSession
+
+    def write(rows: DataFrame, table: str) -> DataFrame:
+        path = f"{folder}/{table}/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    lines = lines.select("file_name", "line_no", "line")
+    known = _earlier(spark, folder, "headers", batch_id)
+    new = lines.where("line_no = 1").dropDuplicates(["file_name"]).join(known, "file_name", "left_anti")
+    new = write(new.select("file_name", "line_no", "line"), "headers")
+    waited = intake.in_files(_earlier(spark, folder, "waiting", batch_id), new.select("file_name"))
+    data = lines.where("line_no > 1").unionByName(waited)
+    parsed = write(intake.parse_lines(data.unionByName(known).unionByName(new)).select("file_name", "line_no", "line", "reason"), "judged")
+
+    no_header = F.coalesce(F.col("reason") == "missing_header", F.lit(False))
+    write(parsed.where(no_header).drop("reason"), "waiting")
+    write(parsed.where(F.col("reason").isNotNull() & ~no_header), "quarantine")
+    outcomes = parsed.select(
+        "file_name", F.col("reason").isNull().cast("long").alias("good"), (F.col("reason").isNotNull() & ~no_header).cast("long").alias("bad"),
+        F.lit(0).cast("long").alias("header"),
+    ).unionByName(new.select("file_name", *[F.lit(n).cast("long").alias(c) for c, n in (("good", 0), ("bad", 0), ("header", 1))]))
+    write(
+        outcomes.groupBy("file_name").agg(
+            F.sum("good").alias("good_lines"), F.sum("bad").alias("bad_lines"), F.sum("header").alias("header_lines")
+        ),
+        "counts",
     )
 
 
 def start_quarantine(lines: DataFrame, folder: str, checkpoint: str):
-    """Start the stream (available-now) writing counts and quarantine per batch."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            counts = batch.where(F.col("kind") == "counts").select("file_name", "good_lines", "bad_lines", "header_lines")
-            counts.write.mode("overwrite").parquet(f"{folder}/counts/batch={batch_id}")
-            bad = batch.where(F.col("kind") == "bad_line").select("file_name", "line_no", "line", "reason")
-            bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}")
-        finally:
-            batch.unpersist()
-
+    """Start the stream (available-now) writing each batch's outcome under ``folder``."""
     return (
-        quarantine_updates(lines)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
+        lines.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: judge_batch(batch, folder, batch_id))
         .trigger(availableNow=True)
         .start()
     )
 
 
 def file_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's latest counts across all batches written so far."""
-    snapshots = spark.read.parquet(f"{folder}/counts")
-    return latest_per_key(snapshots, ["file_name"]).select(
-        "file_name", "good_lines", "bad_lines", "header_lines"
-    )
+    """Each file's good, quarantined and header lines over all batches written so far."""
+    columns = ["good_lines", "bad_lines", "header_lines"]
+    counts = spark.read.parquet(f"{folder}/counts").groupBy("file_name")
+    return counts.agg(*[F.sum(c).cast("long").alias(c) for c in columns])
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from credence.functions.columns import encode_label, split_hash, threshold_class
 from credence.functions.vectors import dense_from_entries, sparse_entries
-from credence.operators import evaluate, features, prepare, split
+from credence.operators import evaluate, features, models, prepare, profile, split
 from credence.plans import common
 
 
@@ -310,10 +310,37 @@ def test_profile_dictionaries_equal_string_indexer(spark):
     assert profile.columns == cols
 
 
-def test_id_like_column_is_refused(spark):
-    df = spark.range(3000).select(F.col("id").cast("string").alias("code"), F.lit(1).alias("x"))
-    with pytest.raises(ValueError, match="too many distinct values"):
-        features.profile_columns(df, features.FeatureColumns(("code",), ("x",)))
+def test_dictionaries_have_no_size_limit(spark):
+    # Values 0..1499, value k occurring once or, below 100, twice.
+    rows = spark.range(1600).select(F.format_string("v%04d", F.col("id") % 1500).alias("code"), (F.col("id") % 2).cast("int").alias("label"))
+    index = {r["value"]: r["index"] for r in features.dictionary_report(rows, ["code"]).collect()}
+    assert index == {**{f"v{k:04d}": float(k) for k in range(1500)}, None: 1500.0}
+    new = spark.createDataFrame([("v1499",), ("v1500",), ("v1500",)], "code string")
+    assert [tuple(r) for r in profile.unseen_values(new, features.dictionary_report(rows, ["code"]), ["code"]).collect()] == [("code", "v1500", 2)]
+    model = models.fit_forest(rows, features.FeatureColumns(("code",), ()), num_trees=2)
+    assert models.score(model, rows).count() == 1600
+
+
+def test_importances_keep_their_names_when_a_column_has_no_values(spark):
+    rows = spark.range(200).select(F.lit(None).cast("int").alias("empty"), F.col("id").cast("int").alias("x"), (F.col("id") > 99).cast("int").alias("label"))
+    cols = features.FeatureColumns((), ("empty", "x"))
+    got = {r["name"]: r["importance"] for r in models.feature_importances(spark, models.fit_forest(rows, cols, num_trees=3), cols).collect()}
+    assert got == {"empty": 0.0, "x": 1.0}
+
+
+def test_written_split_is_shared_until_its_input_changes(spark, tmp_path):
+    import shutil
+
+    from tests.conftest import data_dir
+
+    for table in ("loan_applications", "holdout_pins"):
+        shutil.copy(f"{data_dir('sf0.001')}/{table}.parquet", tmp_path)
+    first = common.written_split(spark, str(tmp_path))
+    assert common.written_split(spark, str(tmp_path)).inputFiles() == first.inputFiles()
+    pins = spark.createDataFrame([("LP00000000007", "Gender", "Other marker")], "Loan_ID string, column_name string, marker string")
+    pins.toPandas().to_parquet(f"{tmp_path}/holdout_pins.parquet")
+    spark.catalog.refreshByPath(str(tmp_path))
+    assert common.written_split(spark, str(tmp_path)).inputFiles() != first.inputFiles()
 
 
 def test_model_pipeline_indexes_equal_string_indexer(spark):

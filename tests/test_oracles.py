@@ -59,6 +59,8 @@ CASES = {
     "csv_intake_parse": (intake.csv_intake_parse, oracle_sql.PARSED_INTAKE_LINES),
     "csv_scan_infer": (intake.csv_scan_infer, oracle_sql.INFERRED_CSV_TYPES),
     "score_calibration": (monitoring.score_calibration, oracle_sql.SCORE_CALIBRATION),
+    "scored_application_snapshot": (monitoring.scored_application_snapshot, oracle_sql.SCORED_SNAPSHOTS),
+    "category_spelling_repair": (data_quality.category_spelling_repair, oracle_sql.CATEGORY_SPELLINGS),
     "intake_file_report": (intake.intake_file_report, oracle_sql.INTAKE_OUTCOMES),
 }
 

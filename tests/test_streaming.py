@@ -76,29 +76,21 @@ def test_intake_quarantine_survives_restart(spark, folders):
     assert quarantined == rows_of(intake_source.bad_lines(parsed).select("file_name", "line_no", "reason").collect())
 
 
-def test_line_rules_agree_with_batch_parser(spark):
-    # Made-up delivered lines covering each rule.
-    header = "\ufeffLoan_ID,Gender,Married,Dependents,Education,Self_Employed,ApplicantIncome,CoapplicantIncome,LoanAmount,Loan_Amount_Term,Credit_History,Property_Area,Loan_Status\r"
-    lines = [
-        "LP1,Male,Yes,0,Graduate,No,\"3,500\",0,100,360,1,Urban,Y",
-        "LP2,Male,Yes,0,Graduate,No,3500,0,100,360,1,Urban,Y\r",
-        "LP3,Male,Yes,0,Graduate,No,n/a,0,100,360,1,Urban,Y",
-        "LP4,Male,Yes,0,Graduate,No,3500,0,100,360",
-        "LP5,Male,Yes,0,Graduate,No,3500,0,100,360,1,Urban,Y,extra",
-        "   ",
-        "",
-        "LP6,,Yes,0,Graduate,No,+12,-3,,,,Urban,",
-        "LP7,\"Male \",Yes,3+,Graduate,No,99999999999,0,1,1,1,Urban,N",
-    ]
-    rows = [("f", 1, header)] + [("f", i + 2, line) for i, line in enumerate(lines)]
-    df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
-    batch = {r["line_no"]: r["reason"] for r in intake_source.parse_lines(df).collect()}
-    parsed_header = intake_quarantine.split_fields(intake_quarantine.clean_line(header))
-    stream = {i + 2: intake_quarantine.line_reason(intake_quarantine.clean_line(line), parsed_header) for i, line in enumerate(lines)}
-    assert batch == stream
-    assert batch[2] == "not_integer:ApplicantIncome" and batch[3] is None and batch[9] is None
-    assert batch[6] == "field_count" and batch[7] == "blank" and batch[8] == "blank"
-    assert batch[10] == "not_integer:ApplicantIncome"
+def test_lines_wait_for_a_header_that_comes_last(spark, folders):
+    # Made-up delivered lines; unpaired quotes hide the commas after them only.
+    header = "Loan_ID,Gender,Married,Dependents,Education,Self_Employed,ApplicantIncome,CoapplicantIncome,LoanAmount,Loan_Amount_Term,Credit_History,Property_Area,Loan_Status"
+    good = 'LP1,"Ma,le",Yes,0,Graduate,No,3500,0,100,360,1,Urban,Y'
+    lines = [good] * 30 + [good[:-1] + '"Y', '"' + good.replace('"Ma,le"', "Male"), good.replace("360", "n/a"), " "]
+    reasons = [None] * 31 + ["field_count", "not_integer:Loan_Amount_Term", "blank"]
+    rows = [("late", k + 2, line) for k, line in enumerate(lines)]
+    frame = lambda r: spark.createDataFrame(r, "file_name string, line_no long, line string")
+    batch = {r["line_no"]: r["reason"] for r in intake_source.parse_lines(frame([*rows, ("late", 1, header)])).collect()}
+    assert [batch[k + 2] for k in range(len(lines))] == reasons
+    deliveries = [rows[:20], rows[20:], [("late", 1, header), ("never", 2, good)]]
+    for number, delivered in enumerate([*deliveries, deliveries[-1]]):  # the last batch is replayed
+        intake_quarantine.judge_batch(frame(delivered), folders["out"], min(number, 2))
+    assert rows_of(intake_quarantine.file_counts(spark, folders["out"]).collect()) == [("late", 31, 3, 1), ("never", 0, 0, 0)]
+    assert intake_quarantine.quarantined_lines(spark, folders["out"]).count() == 3
 
 
 def test_application_scoring_stream_matches_batch(spark, folders):
