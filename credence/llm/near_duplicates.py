@@ -8,7 +8,9 @@ the rate of the levels it covers); a bag accepts the points at or below its
 own weight, and each component keeps the bag's earliest point. Points are
 drawn in order of time and stop once every component has one.
 
-Bands of the signature propose pairs, the full bags decide them.
+Bands of the signature propose pairs, the full bags decide them. Where many
+texts share a band but not a group, their bags are compared block by block, so
+that no pair leaves a task unless it connects two groups.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credence.llm.groups import MAX_BROADCAST_IDS, similar_groups
+from credence.llm.groups import MAX_BROADCAST_IDS, by_key, similar_groups
 from credence.llm.hashing import GOLDEN, mix, shingle_hashes, word_hashes
 from credence.llm.text import slices, split_words
 from credence.session import materialize, row_count_at_most, run_folder
@@ -31,6 +33,8 @@ SHINGLE_WORDS = 5
 # 24 bands of 4: a pair at similarity 0.8 is missed with a chance of 3 in a million.
 BANDS, ROWS = 24, 4
 COMPONENTS = BANDS * ROWS
+# Texts, and shingles of all of them, that one block of a band's texts should hold.
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 500_000
 
 
 def bag_signatures(shingles: np.ndarray, owner: np.ndarray, n_bags: int) -> np.ndarray:
@@ -144,6 +148,74 @@ def _similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataF
     return both.select("a", "b", "a_text", "b_text").mapInArrow(verify, f"a {id_type}, b {id_type}")
 
 
+def bag_elements(shingles: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bags as sets: the n-th occurrence of a shingle in its bag becomes an element of its own. Returns elements and owners."""
+    order = np.lexsort((shingles, owner))
+    shingles, owner = shingles[order], owner[order]
+    new = np.concatenate(([True], (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])))[: len(shingles)]
+    place = np.arange(len(shingles))
+    return mix(shingles + GOLDEN * (place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64)), owner
+
+
+def connecting_links(elements: np.ndarray, sizes: np.ndarray, groups: np.ndarray, outside: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links between different groups of a block, as places of two bags; none between groups already connected.
+
+    ``elements`` are the sets of all bags in a row. Only bags marked
+    ``outside`` are compared with the others.
+    """
+    distinct, elements = np.unique(elements, return_inverse=True)
+    starts, links, groups = np.cumsum(sizes) - sizes, [], groups.copy()
+    present = np.zeros(len(distinct), dtype=np.int64)
+    for bag in np.flatnonzero(outside):
+        own = elements[starts[bag] : starts[bag] + sizes[bag]]
+        present[own] = 1
+        shared = np.add.reduceat(present[elements], starts)
+        present[own] = 0
+        similar = np.flatnonzero((shared >= threshold * (sizes + sizes[bag] - shared)) & (groups != groups[bag]))
+        for other in similar:
+            if groups[other] != groups[bag]:
+                links.append((bag, other))
+                groups[groups == groups[other]] = groups[bag]
+    return links
+
+
+def _links_across(members: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` that connect the similar texts of each bucket (``key, id, group, outside``)."""
+    spark, id_type = docs.sparkSession, docs.schema["id"].dataType.simpleString()
+    members = materialize(members, run_folder(spark, "near-members"))
+    ids = members.select("id").distinct()
+    ids = F.broadcast(ids) if row_count_at_most(ids, MAX_BROADCAST_IDS) else ids
+
+    def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            elements, owner = bag_elements(*shingle_hashes(*_words(batch.column("text")), SHINGLE_WORDS))
+            sizes = np.bincount(owner, minlength=batch.num_rows)
+            offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
+            lists = pa.ListArray.from_arrays(offsets, pa.array(elements.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes), lists], ["id", "size", "elements"])
+
+    texts = docs.join(ids, "id", "left_semi").select("id", "text").mapInArrow(bags, f"id {id_type}, size long, elements array<long>")
+    texts = materialize(texts.where("size > 0"), run_folder(spark, "near-bags"))
+    n_blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    blocks = members.join(texts.select("id", "size"), "id").groupBy("key").agg(n_blocks.alias("blocks"))
+    # Every block meets every other one, and so its own texts too; a single block meets itself.
+    placed = members.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or other <> block")
+    placed = placed.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("key"), "id", F.xxhash64("group").alias("group"), "outside")
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in by_key(batches):
+            elements, sizes = rows.column("elements").flatten().to_numpy(), rows.column("size").to_numpy()
+            outside = rows.column("outside").to_numpy(zero_copy_only=False)
+            links = connecting_links(elements, sizes, rows.column("group").to_numpy(), outside, threshold)
+            if links:
+                a, b = (rows.column("id").take(pa.array(ends)) for ends in zip(*links))
+                yield pa.RecordBatch.from_arrays([a, b], ["a", "b"])
+
+    rows = placed.join(texts, "id").repartition("key").sortWithinPartitions("key")
+    return rows.mapInArrow(connect, f"a {id_type}, b {id_type}")
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, group_id`` for each document: the smallest id among those it is linked with.
 
@@ -160,7 +232,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str =
     copies = signed.where("copy_key is not null").groupBy("copy_key").agg(F.min(F.struct("id", "bands")).alias("first"))
     firsts = materialize(copies.select("copy_key", "first.*"), run_folder(spark, "distinct-texts"))
     buckets = firsts.select("id", F.explode("bands").alias("key"))
-    groups = similar_groups(buckets, lambda pairs: _similar_pairs(pairs, docs, threshold), "near")
+    groups = similar_groups(
+        buckets, lambda pairs: _similar_pairs(pairs, docs, threshold), "near", lambda members: _links_across(members, docs, threshold)
+    )
     by_copy = firsts.select("copy_key", "id").join(groups, "id", "left").select("copy_key", F.coalesce("group", "id").alias("group_id"))
     return signed.select("id", "copy_key").join(by_copy, "copy_key", "left").select(
         F.col("id").alias(id_col), F.coalesce("group_id", "id").alias("group_id")
