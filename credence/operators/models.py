@@ -62,6 +62,14 @@ def tree_bins(feature_model: PipelineModel) -> int:
     return max([DEFAULT_MAX_BINS] + [s + 1 for s in sizes])
 
 
+def fit_features(train: DataFrame, cols: FeatureColumns, impute: bool = True, one_hot: bool = False, scale: bool = False) -> PipelineModel:
+    """Profile the training rows once and fit the feature stages from that."""
+    profile = profile_columns(train, cols)
+    return fit_feature_stages(
+        train, profile.columns, impute=impute, one_hot=one_hot, scale=scale, labels=profile.labels, medians=profile.medians
+    )
+
+
 def fit_classifier(
     train: DataFrame,
     cols: FeatureColumns,
@@ -70,22 +78,15 @@ def fit_classifier(
     impute: bool = True,
     one_hot: bool = False,
     scale: bool = False,
+    feature_model: PipelineModel | None = None,
 ) -> PipelineModel:
     """Fit feature stages then a classifier on ``train``; return one pipeline.
 
     ``make_estimator(feature_model, assembled)`` builds the estimator once
-    the feature stages are known (bins and input size depend on them).
+    the feature stages are known (bins and input size depend on them). Stages
+    fitted before can be passed in.
     """
-    profile = profile_columns(train, cols)
-    feature_model = fit_feature_stages(
-        train,
-        profile.columns,
-        impute=impute,
-        one_hot=one_hot,
-        scale=scale,
-        labels=profile.labels,
-        medians=profile.medians,
-    )
+    feature_model = feature_model or fit_features(train, cols, impute, one_hot, scale)
     assembled = feature_model.transform(train).select(F.col(label).cast("double").alias(label), FEATURES)
     estimator = make_estimator(feature_model, assembled)
     model = _fit_persisted(estimator, assembled)
@@ -308,6 +309,8 @@ def search(
 ) -> SearchResult:
     """Fit candidates in order until ``max_models`` or no AUC gain for ``stopping_rounds``.
 
+    Feature stages are fitted once per encoding and shared by its candidates.
+
     ``auc_of(scored_validation)`` returns the validation AUC of one
     candidate. Only the leaderboard and the fitted models reach the driver.
     """
@@ -318,8 +321,12 @@ def search(
     best_auc = None
     since_gain = 0
     first = None
+    encodings: dict[tuple[bool, bool], PipelineModel] = {}
     for cand in candidates(families)[:max_models]:
-        model = fit_classifier(train, cols, cand.build, one_hot=cand.one_hot, scale=cand.scale)
+        encoding = (cand.one_hot, cand.scale)
+        if encoding not in encodings:
+            encodings[encoding] = fit_features(train, cols, one_hot=cand.one_hot, scale=cand.scale)
+        model = fit_classifier(train, cols, cand.build, feature_model=encodings[encoding])
         first = first or (cand.name, model)
         auc = auc_of(score(model, validation))
         result.leaderboard.append((cand.name, cand.family, auc))

@@ -191,8 +191,13 @@ def _search(spark: SparkSession, data_dir: str, include=(models.FAMILY_NETWORK,)
 
 
 def model_search_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates fitted by the search with their validation AUC and rank."""
-    result, _ = _search(spark, data_dir)
+    """Candidates fitted by the search with their validation AUC and rank.
+
+    The winner's scores of the validation rows are written aside.
+    """
+    result, validation = _search(spark, data_dir)
+    scores = models.score(result.best_model, validation, keep=[prepare.ID, prepare.LABEL])
+    scores.write.parquet(f"{run_folder(spark, 'model_search_leaderboard')}/winner_scores")
     board = spark.createDataFrame(result.leaderboard, "candidate string, family string, auc double")
     return evaluate.rank_by_auc(board, "candidate")
 
