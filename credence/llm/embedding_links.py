@@ -7,9 +7,11 @@ list are compared with one another and with those that list its owner. An
 audit compares a few vectors with all others and asks for another round of
 planes while links are missing.
 
-Links at or above the threshold connect vectors to components. A list full of
-links may be too short, so every component is compared within itself, block by
-block: only counts leave the blocks.
+Links at or above the threshold connect vectors to components. The lists only
+steer the search: a list full of near copies has no room for a link to another
+group, so every comparison also reports links enough to connect all that it
+found linked. At last every component is compared within itself, block by
+block, to count its links: only counts leave the blocks.
 """
 
 from __future__ import annotations
@@ -64,20 +66,36 @@ def _units(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(scale, f"id {vectors.schema['id'].dataType.simpleString()}, unit binary")
 
 
-def _nearest(ids: pa.Array, units: pa.Array) -> pa.RecordBatch:
-    """For each vector of a small group its NEIGHBOURS nearest others in the group: ``v, u, cosine``."""
+def spanning_links(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ends of links that connect whatever the symmetric matrix ``near`` connects; each row is a first end once at most."""
+    left, ends = near.any(axis=1), [np.zeros((2, 0), dtype=np.int64)]
+    while left.any():
+        reached = np.array([left.argmax()])
+        left[reached] = False
+        while len(reached):
+            open_links = near[reached] & left
+            new = np.flatnonzero(open_links.any(axis=0))
+            ends.append(np.stack((new, reached[open_links[:, new].argmax(axis=0)])))
+            left[new] = False
+            reached = new
+    first, second = np.concatenate(ends, axis=1)
+    return first, second
+
+
+def _nearest(ids: pa.Array, units: pa.Array, threshold: float) -> pa.RecordBatch:
+    """``v, u, cosine, joins`` for a small group: each vector's NEIGHBOURS nearest others, and (``joins``) its spanning links."""
     cosines = (matrix := _matrix(units)) @ matrix.T
     np.fill_diagonal(cosines, -2)
     k = min(NEIGHBOURS, len(ids) - 1)
     near = np.argpartition(-cosines, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((len(ids), 0), dtype=np.int64)
-    rows = np.repeat(np.arange(len(ids)), near.shape[1])
-    return pa.RecordBatch.from_arrays(
-        [ids.take(pa.array(rows)), ids.take(pa.array(near.ravel())), pa.array(cosines[rows, near.ravel()])], ["v", "u", "cosine"]
-    )
+    first, second = spanning_links(cosines >= threshold)
+    rows, others = np.concatenate((np.repeat(np.arange(len(ids)), near.shape[1]), first)), np.concatenate((near.ravel(), second))
+    columns = [ids.take(pa.array(rows)), ids.take(pa.array(others)), pa.array(cosines[rows, others]), pa.array(np.arange(len(rows)) >= near.size)]
+    return pa.RecordBatch.from_arrays(columns, ["v", "u", "cosine", "joins"])
 
 
-def _near_in_groups(members: DataFrame, id_type: str) -> DataFrame:
-    """``v, u, cosine`` of near members within each group (``key, id, unit``); groups are small."""
+def _near_in_groups(members: DataFrame, id_type: str, threshold: float) -> DataFrame:
+    """``v, u, cosine, joins`` of near members within each group (``key, id, unit``); groups are small."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.RecordBatch | None = None
@@ -87,23 +105,23 @@ def _near_in_groups(members: DataFrame, id_type: str) -> DataFrame:
             keys = batch.column("key").to_numpy()
             cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist()]
             for start, end in zip(cuts, cuts[1:]):
-                yield _nearest(batch.column("id").slice(start, end - start), batch.column("unit").slice(start, end - start))
+                yield _nearest(batch.column("id").slice(start, end - start), batch.column("unit").slice(start, end - start), threshold)
             rest = batch.slice(cuts[-1])
         if rest is not None:
-            yield _nearest(rest.column("id"), rest.column("unit"))
+            yield _nearest(rest.column("id"), rest.column("unit"), threshold)
 
     ordered = members.select("key", "id", "unit").repartition("key").sortWithinPartitions("key")
-    return ordered.mapInArrow(compare, f"v {id_type}, u {id_type}, cosine double")
+    return ordered.mapInArrow(compare, f"v {id_type}, u {id_type}, cosine double, joins boolean")
 
 
 def _best(lists: DataFrame) -> DataFrame:
-    """The NEIGHBOURS best of each vector's proposed neighbours."""
+    """The NEIGHBOURS best of each vector's proposed neighbours (``listed``), and all links that join groups."""
     by_nearness = Window.partitionBy("v").orderBy(F.col("cosine").desc(), "u")
-    distinct = lists.groupBy("v", "u").agg(F.max("cosine").alias("cosine"))
-    return distinct.withColumn("rank", F.row_number().over(by_nearness)).where(F.col("rank") <= NEIGHBOURS).drop("rank")
+    distinct = lists.groupBy("v", "u").agg(F.max("cosine").alias("cosine"), F.max("joins").alias("joins"))
+    return distinct.withColumn("listed", F.row_number().over(by_nearness) <= NEIGHBOURS).where("listed or joins")
 
 
-def _same_sides(vectors: DataFrame, n: int, round_no: int, id_type: str) -> DataFrame:
+def _same_sides(vectors: DataFrame, n: int, round_no: int, id_type: str, threshold: float) -> DataFrame:
     """Neighbours among vectors on the same side of random planes, for TABLES sets of planes."""
     planes = max(0, int(np.ceil(np.log2(max(n, 1) / SIDE))))
 
@@ -124,11 +142,12 @@ def _same_sides(vectors: DataFrame, n: int, round_no: int, id_type: str) -> Data
     # A crowded side is dealt into blocks; the lists' own neighbours bridge them later.
     sizes = coded.groupBy("side").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     dealt = coded.join(sizes, "side").withColumn("key", F.xxhash64("side", F.pmod(F.xxhash64("id", F.lit(round_no)), "blocks")))
-    return _near_in_groups(dealt.join(vectors, "id"), id_type)
+    return _near_in_groups(dealt.join(vectors, "id"), id_type, threshold)
 
 
-def _neighbours_of_neighbours(lists: DataFrame, vectors: DataFrame, id_type: str) -> DataFrame:
+def _neighbours_of_neighbours(lists: DataFrame, vectors: DataFrame, id_type: str, threshold: float) -> DataFrame:
     """Compare the members of each list, its owner, and those that list the owner."""
+    lists = lists.where("listed")
     listing = lists.select(F.col("u").alias("owner"), F.col("v").alias("id"))
     many = listing.groupBy("owner").agg(F.ceil(F.count(F.lit(1)) / (BLOCK // 8)).alias("blocks"))
     # Vectors that very many others list meet those in several blocks.
@@ -137,7 +156,7 @@ def _neighbours_of_neighbours(lists: DataFrame, vectors: DataFrame, id_type: str
     own = own.join(many, "owner", "left").select("owner", "id", F.explode(blocks).alias("block"))
     listing = listing.join(many, "owner").select("owner", "id", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
     members = own.unionByName(listing).distinct().select("id", F.xxhash64("owner", "block").alias("key"))
-    return _near_in_groups(members.join(vectors, "id"), id_type)
+    return _near_in_groups(members.join(vectors, "id"), id_type, threshold)
 
 
 def _recall(lists: DataFrame, vectors: DataFrame, threshold: float) -> float:
@@ -220,10 +239,10 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, id_col: str = "v
 
     lists = None
     for round_no in range(MAX_ROUNDS):
-        near = _same_sides(compared, n, round_no, id_type)
-        lists = materialize(_best(near if lists is None else near.unionByName(lists)), run_folder(spark, "neighbours"))
-        better = _neighbours_of_neighbours(lists, compared, id_type)
-        lists = materialize(_best(better.unionByName(lists)), run_folder(spark, "neighbours"))
+        near = _same_sides(compared, n, round_no, id_type, threshold)
+        lists = materialize(_best(near if lists is None else near.unionByName(lists.drop("listed"))), run_folder(spark, "neighbours"))
+        better = _neighbours_of_neighbours(lists, compared, id_type, threshold)
+        lists = materialize(_best(better.unionByName(lists.drop("listed"))), run_folder(spark, "neighbours"))
         if _recall(lists, compared, threshold) >= WANTED_RECALL:
             break
 
