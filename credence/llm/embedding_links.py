@@ -3,9 +3,11 @@
 Every vector keeps a short list of its nearest neighbours. The lists start
 from groups of vectors on the same side of random planes and improve by the
 rule that a neighbour's neighbour is likely a neighbour: the members of each
-list are compared with one another and with those that list its owner. An
-audit compares a few vectors with all others and asks for another round of
-planes while links are missing.
+list are compared with one another and with those that list its owner. There
+are so many sets of planes that two vectors at the threshold most likely share
+a side. An audit then compares vectors with all others until it has seen enough
+that have links. While links are missing it asks for another round of planes;
+it never draws a vector twice, so at worst all have been compared with all.
 
 Links at or above the threshold connect vectors to components. The lists only
 steer the search: a list full of near copies has no room for a link to another
@@ -17,6 +19,7 @@ block, to count its links: only counts leave the blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +31,15 @@ from credence.llm.groups import connected_groups
 from credence.session import materialize, run_folder
 
 NEIGHBOURS = 8
-TABLES = 12
+# Sets of planes at least; more planes need more sets.
+MIN_TABLES = 12
 # Vectors compared with one another at once, and how many one side of the planes should hold.
 BLOCK = 512
 SIDE = 128
+# Vectors with links that an audit wants to see, and how many it compares with all others at once.
 AUDITED = 200
+DRAWN = 4096
 WANTED_RECALL = 0.99
-MAX_ROUNDS = 5
 
 
 def unit_vectors(vectors: pa.Array) -> list[bytes | None]:
@@ -121,20 +126,27 @@ def _best(lists: DataFrame) -> DataFrame:
     return distinct.withColumn("listed", F.row_number().over(by_nearness) <= NEIGHBOURS).where("listed or joins")
 
 
+def tables_needed(planes: int, threshold: float) -> int:
+    """Sets of ``planes`` random planes after which two vectors at the threshold share a side with WANTED_RECALL."""
+    chance = (1 - np.arccos(np.clip(threshold, -0.99, 1)) / np.pi) ** planes
+    return max(MIN_TABLES, int(np.ceil(np.log(1 - WANTED_RECALL) / np.log1p(-chance)))) if chance < 1 else MIN_TABLES
+
+
 def _same_sides(vectors: DataFrame, n: int, round_no: int, id_type: str, threshold: float) -> DataFrame:
-    """Neighbours among vectors on the same side of random planes, for TABLES sets of planes."""
+    """Neighbours among vectors on the same side of random planes, for several sets of planes."""
     planes = max(0, int(np.ceil(np.log2(max(n, 1) / SIDE))))
+    tables = tables_needed(planes, threshold)
 
     def side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.binary_length(batch.column("unit")).to_numpy()
             for size in np.unique(sizes):  # vectors of different lengths never meet
                 rows = batch.filter(pa.array(sizes == size))
-                normals = np.random.default_rng([round_no, int(size)]).standard_normal((size // 8, TABLES * planes))
-                signs = (_matrix(rows.column("unit")) @ normals > 0).reshape(rows.num_rows, TABLES, planes)
-                code = signs @ (1 << np.arange(planes)) if planes else np.zeros((rows.num_rows, TABLES), dtype=np.int64)
-                code = (code * TABLES + np.arange(TABLES)) * 100_003 + size
-                sides = pa.FixedSizeListArray.from_arrays(pa.array(code.astype(np.int64).ravel()), TABLES).cast(pa.list_(pa.int64()))
+                normals = np.random.default_rng([round_no, int(size)]).standard_normal((size // 8, tables * planes))
+                signs = (_matrix(rows.column("unit")) @ normals > 0).reshape(rows.num_rows, tables, planes)
+                code = signs @ (1 << np.arange(planes)) if planes else np.zeros((rows.num_rows, tables), dtype=np.int64)
+                code = (code * tables + np.arange(tables)) * 100_003 + size
+                sides = pa.FixedSizeListArray.from_arrays(pa.array(code.astype(np.int64).ravel()), tables).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([rows.column("id"), sides], ["id", "sides"])
 
     coded = vectors.select("id", "unit").mapInArrow(side, f"id {id_type}, sides array<long>").select("id", F.explode("sides").alias("side"))
@@ -159,29 +171,57 @@ def _neighbours_of_neighbours(lists: DataFrame, vectors: DataFrame, id_type: str
     return _near_in_groups(members.join(vectors, "id"), id_type, threshold)
 
 
-def _recall(lists: DataFrame, vectors: DataFrame, threshold: float) -> float:
-    """Share of the audited vectors with a link that have one in their list."""
-    sample = vectors.orderBy(F.xxhash64("id")).limit(AUDITED).select("id", "unit").toArrow()
-    groups = {}
-    for size in set(map(len, sample["unit"].to_pylist())):
-        chosen = sample.filter(pc.equal(pc.binary_length(sample["unit"]), size))
-        groups[size] = (chosen["id"].to_pylist(), _matrix(chosen["unit"].combine_chunks()))
+def _links_of(sample: pa.Table, placed: DataFrame, threshold: float, id_type: str) -> DataFrame:
+    """``v, u, inside`` for the links of the sampled vectors with all others: one per group and batch, ``inside`` if it is v's own group."""
+    parts = {}
+    for size in pc.unique(lengths := pc.binary_length(sample["unit"])).to_pylist():
+        chosen = sample.filter(pc.equal(lengths, size)).combine_chunks()
+        parts[size] = (chosen["id"].combine_chunks(), chosen["group"].combine_chunks(), _matrix(chosen["unit"]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.binary_length(batch.column("unit"))
-            for size, (ids, matrix) in groups.items():
-                rows = batch.filter(pc.equal(lengths, size))
-                if rows.num_rows:
-                    others = rows.column("id").to_pylist()
+        for whole in batches:
+            for batch in (whole.slice(k, BLOCK) for k in range(0, whole.num_rows, BLOCK)):
+                for size, (ids, own, matrix) in parts.items():
+                    rows = batch.filter(pc.equal(pc.binary_length(batch.column("unit")), size))
+                    if not rows.num_rows:
+                        continue
                     near = _matrix(rows.column("unit")) @ matrix.T >= threshold
-                    linked = [ids[s] for s in range(len(ids)) if any(others[r] != ids[s] for r in np.flatnonzero(near[:, s])[:2])]
-                    yield pa.RecordBatch.from_arrays([pa.array(linked, batch.schema.field("id").type)], ["v"])
+                    itself = pc.fill_null(pc.index_in(rows.column("id"), value_set=ids), -1).to_numpy()
+                    near[np.flatnonzero(itself >= 0), itself[itself >= 0]] = False
+                    row, drawn = np.nonzero(near)
+                    groups = rows.column("group").dictionary_encode()
+                    code = groups.indices.to_numpy()[row]
+                    _, firsts = np.unique(drawn * len(groups.dictionary) + code, return_index=True)
+                    row, drawn = pa.array(row[firsts]), pa.array(drawn[firsts])
+                    inside = pc.equal(rows.column("group").take(row), own.take(drawn))
+                    yield pa.RecordBatch.from_arrays([ids.take(drawn), rows.column("id").take(row), inside], ["v", "u", "inside"])
+
+    return placed.select("id", "unit", "group").mapInArrow(compare, f"v {id_type}, u {id_type}, inside boolean")
+
 
-    linked = vectors.select("id", "unit").mapInArrow(compare, f"v {vectors.schema['id'].dataType.simpleString()}").distinct()
-    found = lists.where(F.col("cosine") >= threshold).select("v").distinct().withColumn("found", F.lit(1))
-    n, n_found = linked.join(found, "v", "left").agg(F.count(F.lit(1)), F.count("found")).first()
-    return n_found / n if n else 1.0
+def _audit(placed: DataFrame, after: int | None, threshold: float, id_type: str) -> tuple[float, DataFrame | None, int | None]:
+    """Share of vectors with links whose links all stay in their ``group``, the links that do not, and where drawing ended.
+
+    Draws in the order of ``place``, behind ``after``, until AUDITED vectors
+    with links were seen; the end is None once every vector was drawn.
+    """
+    linked, whole, missing = 0, 0, None
+    while linked < AUDITED:
+        left = placed if after is None else placed.where(F.col("place") > after)
+        sample = left.orderBy("place").limit(DRAWN).toArrow()
+        if sample.num_rows:
+            links = materialize(_links_of(sample, placed, threshold, id_type), run_folder(placed.sparkSession, "audited-links"))
+            seen = links.groupBy("v").agg(F.min("inside").alias("whole"))
+            n, n_whole = seen.agg(F.count(F.lit(1)), F.count(F.when(F.col("whole"), 1))).first()
+            linked, whole = linked + n, whole + n_whole
+            if n_whole < n:
+                outside = links.where("not inside").select(F.col("v").alias("a"), F.col("u").alias("b"))
+                missing = outside if missing is None else missing.unionByName(outside)
+            after = sample["place"][-1].as_py()
+        if sample.num_rows < DRAWN:
+            after = None
+            break
+    return whole / linked if linked else 1.0, missing, after
 
 
 def _links_within(components: DataFrame, threshold: float, id_type: str) -> DataFrame:
@@ -219,6 +259,13 @@ def _links_within(components: DataFrame, threshold: float, id_type: str) -> Data
     return ordered.mapInArrow(count, f"id {id_type}, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
+def _grouped(links: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``id, group`` after ``links`` (``a, b``) are added to earlier groups."""
+    if groups is not None:
+        links = links.unionByName(groups.select(F.col("group").alias("a"), F.col("id").alias("b")))
+    return materialize(connected_groups(links), run_folder(links.sparkSession, "vector-groups"))
+
+
 def link_embeddings(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``id_col, n_links, component_id`` for each vector.
 
@@ -237,17 +284,22 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, id_col: str = "v
     distinct = materialize(distinct.select("copy_key", "first.*", "copies"), run_folder(spark, "distinct-vectors"))
     compared, n = distinct.select("id", "unit"), distinct.count()
 
-    lists = None
-    for round_no in range(MAX_ROUNDS):
+    lists = groups = drawn = None
+    for round_no in count():
         near = _same_sides(compared, n, round_no, id_type, threshold)
         lists = materialize(_best(near if lists is None else near.unionByName(lists.drop("listed"))), run_folder(spark, "neighbours"))
         better = _neighbours_of_neighbours(lists, compared, id_type, threshold)
         lists = materialize(_best(better.unionByName(lists.drop("listed"))), run_folder(spark, "neighbours"))
-        if _recall(lists, compared, threshold) >= WANTED_RECALL:
+        links = lists.where(F.col("cosine") >= threshold).select(F.col("v").alias("a"), F.col("u").alias("b"))
+        groups = _grouped(links, groups)
+        placed = compared.join(groups, "id", "left").select("id", "unit", F.coalesce("group", "id").alias("group"), F.xxhash64("id").alias("place"))
+        placed = materialize(placed, run_folder(spark, "placed-vectors"))
+        recall, missing, drawn = _audit(placed, drawn, threshold, id_type)
+        if missing is not None:
+            groups = _grouped(missing, groups)
+        if recall >= WANTED_RECALL or drawn is None:
             break
 
-    links = lists.where(F.col("cosine") >= threshold).select(F.col("v").alias("a"), F.col("u").alias("b"))
-    groups = materialize(connected_groups(links), run_folder(spark, "vector-groups"))
     counts = _links_within(groups.join(distinct, "id"), threshold, id_type)
     by_copy = distinct.select("copy_key", "id", "copies").join(groups, "id", "left").join(counts, "id", "left")
     by_copy = by_copy.select(
