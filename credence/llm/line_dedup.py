@@ -2,10 +2,11 @@
 
 Lines are compared in a normal form: words in lower case without punctuation,
 digits as zeros. Equal forms are settled by one aggregation. Each distinct
-form gets a SimHash of its words, cut into blocks; by the pigeonhole principle
-two hashes that differ in fewer bits than there are blocks agree in a whole
-block, so lines are joined on blocks. Their edit similarity decides, and one
-occurrence of each connected group of lines stays.
+form gets MinHash bands of its words, enough of them that lines with one word
+in ten changed almost surely share a band; a short line also gets the hash of
+its words without each single one, so one changed word never parts it from
+its copy. Lines are joined on these keys. Their edit similarity decides, and
+one occurrence of each connected group of lines stays.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ from credence.llm.hashing import GOLDEN, mix, word_hashes
 from credence.llm.text import slices, split_words
 from credence.session import materialize, run_folder
 
-# 256 bits in 8 blocks of 32: lines up to 7 bits apart always meet, unrelated lines hardly ever.
-BLOCKS = 8
+# With one word in ten changed, 9 of 11 words are shared: 1 - (1 - (9/11) ** ROWS) ** BANDS is 99%.
+BANDS = 13
+ROWS = 6
+# Lines up to this many words are also compared without each of their words.
+SHORT_WORDS = 12
 # Shorter lines recur by chance; they are always kept.
 MIN_WORDS = 5
-MAX_WEIGHT = 3
-MAX_RUN = 255 // MAX_WEIGHT
-BYTE_LANES = np.array([sum(((n >> k) & 1) << (8 * k) for k in range(8)) for n in range(256)], dtype=np.uint64)
 PUNCTUATION = r"[^\p{L}\p{N}]+"
 
 
@@ -39,33 +40,31 @@ def normal_lines(lines: pa.Array) -> pa.Array:
     return pc.ascii_trim_whitespace(pc.replace_substring_regex(plain, r"\d", "0"))
 
 
-def word_weights(words: pa.Array) -> np.ndarray:
-    """1 to MAX_WEIGHT by length: long words tell lines apart, short ones are in all of them."""
-    return np.clip(pc.utf8_length(words).to_numpy(zero_copy_only=False) // 3, 1, MAX_WEIGHT)
+def line_keys(words: np.ndarray, which: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Keys of each line (one word at least) that similar lines share: BANDS bands, then those of short lines.
 
-
-def sim_hashes(words: np.ndarray, which: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """SimHash of each line (one word at least): BLOCKS integers of 32 bits.
-
-    ``words`` are hashes of distinct words with their ``weights`` (at most
-    MAX_WEIGHT), ``which`` the words of all lines in order. A word's votes for
-    eight bits lie side by side in one integer, so one addition counts them all.
+    ``words`` are hashes of distinct words, ``which`` the words of all lines in order.
     """
-    seeds = GOLDEN * np.arange(1, BLOCKS // 2 + 1, dtype=np.uint64)
-    votes = BYTE_LANES[mix(words[:, None] + seeds).view(np.uint8)] * weights[:, None].astype(np.uint64)
-    # A lane counts to 255: add up at most MAX_RUN words before the lanes are taken apart.
-    pieces = np.maximum(-(-np.diff(offsets) // MAX_RUN), 1)
-    firsts = np.cumsum(pieces) - pieces
-    cuts = np.repeat(offsets[:-1], pieces) + MAX_RUN * (np.arange(pieces.sum()) - np.repeat(firsts, pieces))
-    lanes = np.add.reduceat(votes[which], cuts, axis=0).view(np.uint8)
-    if len(cuts) > len(firsts):
-        lanes = np.add.reduceat(lanes, firsts, axis=0, dtype=np.int32)
-    total = np.add.reduceat(weights[which].astype(np.int64), offsets[:-1])
-    return np.packbits(2 * lanes.astype(np.int32) > total[:, None], axis=1).view(np.int32)
+    n_words = np.diff(offsets)
+    bands = np.zeros((len(n_words), BANDS), dtype=np.uint64)
+    seeds = GOLDEN * np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)
+    for k, seed in enumerate(seeds):
+        values = (mix(words + seed) >> np.uint64(32)).astype(np.uint32)
+        least = np.minimum.reduceat(values[which], offsets[:-1])
+        bands[:, k // ROWS] = mix(bands[:, k // ROWS] * GOLDEN + least)
+    single = mix(words ^ GOLDEN)[which]
+    bags = np.add.reduceat(single, offsets[:-1])
+    short = n_words <= SHORT_WORDS
+    of_short = np.repeat(short, n_words)
+    owner = np.repeat(np.arange(len(n_words)), n_words)[of_short]
+    keys = np.concatenate((bands.ravel(), mix(bags[short]), mix(bags[owner] - single[of_short])))
+    order = np.argsort(np.concatenate((np.repeat(np.arange(len(n_words)), BANDS), np.flatnonzero(short), owner)), kind="stable")
+    ends = np.cumsum(BANDS + np.where(short, n_words + 1, 0))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), pa.array((keys[order] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
 
 
 def _signed_lines(docs: DataFrame) -> DataFrame:
-    """``id, line_no`` (from 0), ``k1, k2`` (128-bit hash of the normal form) and ``blocks``, for lines long enough."""
+    """``id, line_no`` (from 0), ``k1, k2`` (128-bit hash of the normal form) and ``keys``, for lines long enough."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
@@ -79,26 +78,24 @@ def _signed_lines(docs: DataFrame) -> DataFrame:
                 continue
             encoded = words.filter(pa.array(np.repeat(n_words >= MIN_WORDS, n_words))).dictionary_encode()
             distinct, which = word_hashes(encoded.dictionary), encoded.indices.to_numpy()
-            weights = word_weights(encoded.dictionary)
             hashes = distinct[which]
             offsets = np.concatenate(([0], np.cumsum(n_words[long_enough])))
             within = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
             placed = mix(hashes + GOLDEN * (within + 1).astype(np.uint64))
             k1 = np.add.reduceat(placed, offsets[:-1])
             k2 = np.add.reduceat(mix(placed ^ GOLDEN), offsets[:-1])
-            blocks = sim_hashes(distinct, which, weights, offsets)
             owner = np.repeat(np.arange(batch.num_rows), per_doc)[long_enough]
             columns = [
                 batch.column("id").take(pa.array(owner)),
                 pa.array(line_no[long_enough].astype(np.int32)),
                 pa.array(k1.view(np.int64)),
                 pa.array(k2.view(np.int64)),
-                pa.FixedSizeListArray.from_arrays(pa.array(blocks.ravel()), BLOCKS).cast(pa.list_(pa.int32())),
+                line_keys(distinct, which, offsets),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "line_no", "k1", "k2", "blocks"])
+            yield pa.RecordBatch.from_arrays(columns, ["id", "line_no", "k1", "k2", "keys"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {id_type}, line_no int, k1 long, k2 long, blocks array<int>")
+    return docs.mapInArrow(sign, f"id {id_type}, line_no int, k1 long, k2 long, keys array<int>")
 
 
 def _similar_lines(pairs: DataFrame, places: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -127,12 +124,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, id_col: str = "doc_
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = materialize(_signed_lines(docs), run_folder(spark, "signed-lines"))
     place = F.struct("id", "line_no")
-    distinct = signed.groupBy("k1", "k2").agg(F.min(place).alias("line"), F.first("blocks").alias("blocks"))
+    distinct = signed.groupBy("k1", "k2").agg(F.min(place).alias("line"), F.first("keys").alias("keys"))
     distinct = materialize(distinct, run_folder(spark, "distinct-lines"))
     # One number stands for a line while groups form; should two lines share k1, the later one is only matched exactly.
     numbered = distinct.join(distinct.groupBy("k1").agg(F.min("k2").alias("k2")), ["k1", "k2"])
-    buckets = numbered.select(F.col("k1").alias("id"), F.posexplode("blocks").alias("block", "bits"))
-    buckets = buckets.select("id", (F.col("bits").cast("long") * BLOCKS + F.col("block")).alias("key"))
+    buckets = numbered.select(F.col("k1").alias("id"), F.posexplode("keys").alias("band", "bits"))
+    # The keys behind the bands are of one kind, whatever their place.
+    buckets = buckets.select("id", (F.col("bits").cast("long") * (BANDS + 1) + F.least("band", F.lit(BANDS))).alias("key")).distinct()
     places = numbered.select(F.col("k1").alias("id"), "line")
     groups = similar_groups(buckets, lambda pairs: _similar_lines(pairs, places, docs, similarity), "lines")
     # What stays is the first line of each group; every other occurrence goes.
