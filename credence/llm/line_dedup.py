@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, across documents.
 
-Lines are compared in a normal form: words in lower case without punctuation,
-digits as zeros. Equal forms are settled by one aggregation. Each distinct
+Lines are compared in a normal form: words in lower case without punctuation.
+Numbers count like words, since they may be all that tells two lines apart. Equal forms are settled by one aggregation. Each distinct
 form gets MinHash bands of its words, enough of them that lines with one word
 in ten changed almost surely share a band; a short line also gets the hash of
 its words without each single one, so one changed word never parts it from
@@ -35,9 +35,8 @@ PUNCTUATION = r"[^\p{L}\p{N}]+"
 
 
 def normal_lines(lines: pa.Array) -> pa.Array:
-    """Lower-case words joined by one space, digits as 0, punctuation as white space."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(lines), PUNCTUATION, " ")
-    return pc.ascii_trim_whitespace(pc.replace_substring_regex(plain, r"\d", "0"))
+    """Lower-case words joined by one space, punctuation as white space."""
+    return pc.ascii_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(lines), PUNCTUATION, " "))
 
 
 def line_keys(words: np.ndarray, which: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -109,7 +108,7 @@ def _similar_lines(pairs: DataFrame, places: DataFrame, docs: DataFrame, similar
     cut = with_some(docs, wanted).select("lines", F.split("text", "\n").alias("all_lines"))
     text_of = lambda k: F.struct(k["number"].alias("number"), F.get("all_lines", k["line_no"]).alias("text"))
     cut = cut.select(F.explode(F.transform("lines", text_of)).alias("l"))
-    plain = F.translate(F.btrim(F.regexp_replace(F.lower("l.text"), PUNCTUATION, " ")), "123456789", "000000000")
+    plain = F.btrim(F.regexp_replace(F.lower("l.text"), PUNCTUATION, " "))
     lines = materialize(cut.select("l.number", plain.alias("text")), run_folder(docs.sparkSession, "line-texts"))
     both = pairs.join(lines.select(F.col("number").alias("b"), F.col("text").alias("b_text")), "b")
     both = both.join(lines.select(F.col("number").alias("a"), F.col("text").alias("a_text")), "a")
