@@ -224,12 +224,13 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, id_col: str =
     are what links connect. A text of one to four words is one shingle. Texts
     without words (null, empty, blank) are alike to nothing, each a group of
     its own. Ids are expected to be unique; rows that share one share a group.
+    A row without an id joins the group of its whole copies and stands for none.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = materialize(_signed(docs), run_folder(spark, "signed-texts"))
     # Whole copies are settled by one aggregation; only one of them is compared with other texts.
-    copies = signed.where("copy_key is not null").groupBy("copy_key").agg(F.min(F.struct("id", "bands")).alias("first"))
+    copies = signed.where("copy_key is not null and id is not null").groupBy("copy_key").agg(F.min(F.struct("id", "bands")).alias("first"))
     firsts = materialize(copies.select("copy_key", "first.*"), run_folder(spark, "distinct-texts"))
     buckets = firsts.select("id", F.explode("bands").alias("key"))
     groups = similar_groups(
