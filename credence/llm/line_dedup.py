@@ -129,7 +129,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, id_col: str = "doc_
     numbered = distinct.join(distinct.groupBy("k1").agg(F.min("k2").alias("k2")), ["k1", "k2"])
     buckets = numbered.select(F.col("k1").alias("id"), F.posexplode("keys").alias("band", "bits"))
     # The keys behind the bands are of one kind, whatever their place.
-    buckets = buckets.select("id", (F.col("bits").cast("long") * (BANDS + 1) + F.least("band", F.lit(BANDS))).alias("key")).distinct()
+    buckets = buckets.select("id", (F.col("bits").cast("long") * (BANDS + 1) + F.least("band", F.lit(BANDS))).alias("key"))
     places = numbered.select(F.col("k1").alias("id"), "line")
     groups = similar_groups(buckets, lambda pairs: _similar_lines(pairs, places, docs, similarity), "lines")
     # What stays is the first line of each group; every other occurrence goes.
