@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.llm import (
-    decontamination, embedding_links, html_text, language_model, line_dedup, mixing, near_duplicates, repeated_passages, token_counts, toxicity,
+    decontamination, embedding_links, html_text, language_model, line_dedup, mixing, near_duplicates, periodic_runs, repeated_passages, token_counts, top_products, toxicity,
+    whitening,
 )
 from credence.sources.tables import read_table
 
@@ -83,3 +84,38 @@ def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``vec_id, n_links, component_id, kept``: near-duplicate embeddings; the smallest id of a component is kept."""
     links = embedding_links.link_embeddings(read_table(spark, data_dir, "embeddings"))
     return links.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the five nearest vectors of every 50th embedding, by inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    nearest = top_products.largest_products(vectors, F.col("vec_id") % 50 == 0, k=5, scale=256)
+    return nearest.withColumnRenamed("id", "vec_id")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``vec_id, component, n, deviation, whitened, explained, identity_error`` for 16 components of every embedding."""
+    white = whitening.whiten_vectors(read_table(spark, data_dir, "embeddings"), components=16, scale=64)
+    return white.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in every document, the longest one, and hashes of all runs and of the collapsed text.
+
+    Columns: ``doc_id, n_runs, start, length, period, exponent_milli``
+    (thousandths of a period in the longest run; null without one),
+    ``runs_sha256`` over lines ``start,length,period``, and ``collapsed_sha256``.
+    """
+    rows = periodic_runs.collapse_periodic_runs(docs.select("doc_id", "text"))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return rows.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        (-F.col("longest.shorter")).alias("length"),
+        "longest.period",
+        F.expr("-longest.shorter * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
