@@ -61,6 +61,12 @@ def utc_month(ts: Column | str) -> Column:
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM")
 
 
+def utc_quarter(ts: Column | str) -> Column:
+    """'yyyy-Qn' of a timestamp in UTC, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-'Q'q")
+
+
 def lossless_cast(c: Column | str, source_type: str, target_type: str, name: str) -> Column:
     """Cast ``c`` from ``source_type`` to ``target_type``, failing on any loss.
 

@@ -123,7 +123,8 @@ def score_buckets(per_score: DataFrame, score: str = "s", buckets: int = AUC_BUC
     """
     probabilities = [i / buckets for i in range(1, buckets)]
     cuts = per_score.agg(F.percentile_approx(F.col(score), probabilities, 10 * buckets)).first()[0] or []
-    splits = [float("-inf")] + sorted({float(c) for c in cuts if c is not None}) + [float("inf")]
+    # Without any score one cut still makes valid buckets.
+    splits = [float("-inf")] + (sorted({float(c) for c in cuts if c is not None}) or [0.0]) + [float("inf")]
     return Bucketizer(splits=splits, inputCol=score, outputCol="b").transform(per_score)
 
 

@@ -1,4 +1,4 @@
-"""Number the rows of each group in order, however large a group is."""
+"""Number and add up the rows of each group in order, however large a group is."""
 
 from __future__ import annotations
 
@@ -33,3 +33,21 @@ def rank_in_groups(df: DataFrame, group: str, order: Sequence[Column]) -> DataFr
     same = (F.col("_part") == F.col("_range")) & F.col(group).eqNullSafe(F.col("_group"))
     rank = (F.col("_before") + F.col("_at") - F.col("_first")).alias("rank")
     return ranged.join(starts, same).select(*df.columns, rank)
+
+
+def running_totals(df: DataFrame, groups: Sequence[str], order: str, value: str, total: str) -> DataFrame:
+    """Add ``total``: the sum of ``value`` over the rows of the group up to and including this one.
+
+    A distributed sort cuts the groups into ranges. One window adds up within a
+    range, another over the sums of the ranges, so no task holds a whole group.
+    Rows are expected to differ in ``groups`` and ``order``.
+    """
+    keys = [*groups, order]
+    ranged = df.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, run_folder(df.sparkSession, "ranges"))
+    within = Window.partitionBy(*groups, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(*groups, "_range").agg(F.sum(value).alias("_sum"))
+    ranges = ranges.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
+    sums = ranged.withColumn("_here", F.sum(value).over(within)).join(ranges, [*groups, "_range"])
+    return sums.select(*df.columns, (F.col("_before") + F.col("_here")).alias(total))

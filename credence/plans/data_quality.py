@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from credence.functions.columns import encode_label, utc_month
-from credence.operators import features, prepare, profile
+from credence.operators import drift, features, prepare, profile
 from credence.plans import common
 from credence.session import materialize, row_count_at_most, run_folder
 from credence.sources.tables import LABELLED, UNLABELLED
@@ -144,3 +144,23 @@ def category_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
             fixed = joined.withColumn(c, F.col("_repaired")).drop("_value", "_repaired")
         fixed.write.parquet(f"{folder}/{name}")
     return repaired.select("table_name", "column", "value", "repaired", "rows")
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each form field of a month's new applications lies from the labelled history.
+
+    Columns: month, field, kind, rows, distance (0 for equal shares, at most
+    1): total variation for categories, Kolmogorov-Smirnov for numbers. Copies
+    of a row count once; rows with another id or value are different rows.
+    """
+    folder = run_folder(spark, "feature_drift_report")
+    history = prepare.prepare_rows(common.applications(spark, data_dir), status=None)
+    new = common.prepared_new_applications(spark, data_dir, keep=["received_at"])
+    new = new.select(prepare.ID, *prepare.FORM_FIELDS, utc_month("received_at").alias("month")).distinct()
+    history, new = materialize(history, f"{folder}/history"), materialize(new, f"{folder}/new")
+    cols = features.feature_columns(history.schema)
+    kinds = [
+        drift.category_distances(history, new, cols.categorical, "month").withColumn("kind", F.lit("category")),
+        drift.numeric_distances(history, new, cols.numeric, "month").withColumn("kind", F.lit("numeric")),
+    ]
+    return kinds[0].unionByName(kinds[1]).select("month", "field", "kind", "rows", "distance")

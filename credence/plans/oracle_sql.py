@@ -621,3 +621,43 @@ f AS (SELECT col, lower(form) AS category, form, table_name, sum(n) AS n FROM v
 best AS (SELECT col, category, form, row_number() OVER (PARTITION BY col, category ORDER BY table_name, n DESC, form) AS k FROM f)
 SELECT v.table_name, v.col, v.value, nullif(best.form, ''), v.n
 FROM v JOIN best ON best.col = v.col AND best.category = lower(v.form) AND best.k = 1"""
+
+# Distance of each field's monthly values in new applications from the labelled history.
+FEATURE_DRIFT = """
+WITH history AS (
+    SELECT DISTINCT Loan_ID, Gender, Married, Dependents, Education, Self_Employed,
+        CAST(ApplicantIncome AS VARCHAR) AS ApplicantIncome, CAST(CoapplicantIncome AS VARCHAR) AS CoapplicantIncome,
+        CAST(LoanAmount AS VARCHAR) AS LoanAmount, CAST(Loan_Amount_Term AS VARCHAR) AS Loan_Amount_Term,
+        CAST(Credit_History AS VARCHAR) AS Credit_History, Property_Area
+    FROM loan_applications
+), fresh AS (
+    SELECT DISTINCT strftime(received_at, '%Y-%m') AS month, Loan_ID, Gender, Married, Dependents, Education, Self_Employed,
+        CAST(ApplicantIncome AS VARCHAR) AS ApplicantIncome, CAST(CoapplicantIncome AS VARCHAR) AS CoapplicantIncome,
+        CAST(LoanAmount AS VARCHAR) AS LoanAmount, CAST(Loan_Amount_Term AS VARCHAR) AS Loan_Amount_Term,
+        CAST(CAST(Credit_History AS BIGINT) AS VARCHAR) AS Credit_History, Property_Area
+    FROM new_applications
+), old_values AS (
+    SELECT field, v, count(*) AS n FROM history UNPIVOT INCLUDE NULLS (v FOR field IN (COLUMNS(* EXCLUDE (Loan_ID)))) GROUP BY ALL
+), new_values AS (
+    SELECT month, field, v, count(*) AS n
+    FROM fresh UNPIVOT INCLUDE NULLS (v FOR field IN (COLUMNS(* EXCLUDE (Loan_ID, month)))) GROUP BY ALL
+), points AS (
+    SELECT month, field, v FROM (SELECT DISTINCT month FROM fresh), (SELECT field, v FROM old_values UNION SELECT field, v FROM new_values)
+), shares AS (
+    SELECT p.month, p.field, p.field IN ('ApplicantIncome', 'CoapplicantIncome', 'LoanAmount', 'Loan_Amount_Term') AS is_number, p.v,
+        coalesce(n.n, 0) AS new_n, coalesce(o.n, 0) AS old_n
+    FROM points p
+    LEFT JOIN new_values n ON p.month = n.month AND p.field = n.field AND p.v IS NOT DISTINCT FROM n.v
+    LEFT JOIN old_values o ON p.field = o.field AND p.v IS NOT DISTINCT FROM o.v
+), sums AS (
+    SELECT *, sum(new_n) OVER every AS new_rows, sum(old_n) OVER every AS old_rows,
+        sum(new_n) OVER below AS new_below, sum(old_n) OVER below AS old_below
+    FROM shares
+    WINDOW every AS (PARTITION BY month, field),
+        below AS (PARTITION BY month, field ORDER BY CASE WHEN is_number THEN CAST(v AS DOUBLE) END NULLS FIRST)
+)
+SELECT month, field, CASE WHEN is_number THEN 'numeric' ELSE 'category' END AS kind, CAST(max(new_rows) AS BIGINT) AS rows,
+    CASE WHEN is_number THEN max(abs(new_below / new_rows - old_below / old_rows))
+        ELSE sum(abs(new_n / new_rows - old_n / old_rows)) / 2 END AS distance
+FROM sums GROUP BY month, field, is_number
+"""

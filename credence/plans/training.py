@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.functions.columns import class_probability
-from credence.operators import evaluate, features, models, prepare, split
+from credence.operators import evaluate, explain, features, models, prepare, split
 from credence.operators.joins import skew_safe_join
 from credence.plans import common
 from credence.session import materialize, run_folder
@@ -60,6 +60,17 @@ def score_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every new application that the forest rejects, the form fields that weigh against it.
+
+    Columns: id, p1, reasons (fields, heaviest first) and weights (by how much
+    p1 falls when that field alone takes its typical value).
+    """
+    fitted = common.fit_split_forest(spark, data_dir)
+    rows = common.prepared_new_applications(spark, data_dir)
+    return explain.rejection_reasons(fitted.model, rows, prepare.FORM_FIELDS, keep=[prepare.ID])
+
+
 def forest_train_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole forest job: prepare, split, fit, and confusion counts per side.
 

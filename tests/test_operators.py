@@ -334,7 +334,7 @@ def test_written_split_is_shared_until_its_input_changes(spark, tmp_path):
     from tests.conftest import data_dir
 
     for table in ("loan_applications", "holdout_pins"):
-        shutil.copy(f"{data_dir('sf0.001')}/{table}.parquet", tmp_path)
+        shutil.copyfile(f"{data_dir('sf0.001')}/{table}.parquet", tmp_path / f"{table}.parquet")
     first = common.written_split(spark, str(tmp_path))
     assert common.written_split(spark, str(tmp_path)).inputFiles() == first.inputFiles()
     pins = spark.createDataFrame([("LP00000000007", "Gender", "Other marker")], "Loan_ID string, column_name string, marker string")

@@ -60,6 +60,7 @@ CASES = {
     "csv_scan_infer": (intake.csv_scan_infer, oracle_sql.INFERRED_CSV_TYPES),
     "score_calibration": (monitoring.score_calibration, oracle_sql.SCORE_CALIBRATION),
     "scored_application_snapshot": (monitoring.scored_application_snapshot, oracle_sql.SCORED_SNAPSHOTS),
+    "feature_drift_report": (data_quality.feature_drift_report, oracle_sql.FEATURE_DRIFT),
     "category_spelling_repair": (data_quality.category_spelling_repair, oracle_sql.CATEGORY_SPELLINGS),
     "intake_file_report": (intake.intake_file_report, oracle_sql.INTAKE_OUTCOMES),
 }
@@ -77,7 +78,7 @@ def test_job_matches_reference_sql(spark, name, folder):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["monthly_approval_rates", "late_arrival_report", "score_drift_by_month", "resubmission_audit"])
+@pytest.mark.parametrize("name", ["monthly_approval_rates", "late_arrival_report", "score_drift_by_month", "resubmission_audit", "feature_drift_report"])
 def test_months_are_utc_in_any_session_zone(spark, name):
     job, sql = CASES[name]
     path = data_dir("sf0.01")
