@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.functions.columns import class_probability, threshold_class, utc_month
-from credence.operators import evaluate, prepare
+from credence.operators import calibrate, evaluate, prepare, resample
 from credence.plans import common
+from credence.session import materialize, run_folder
 from credence.sources.tables import SCORE_LOG, read_table
 
 SCORED_COLUMNS = ["score_id", "model_name", prepare.ID, prepare.LABEL, "prediction", "p1"]
@@ -166,6 +167,30 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's scores as probabilities that match rejections observed in earlier months.
+
+    Columns: score_id, model_name, month, p1, calibrated. A model's first month
+    has nothing to learn from and is left out. The mean squared difference from
+    the label is written per model, before and after.
+    """
+    folder = run_folder(spark, "calibrated_scores")
+    rows = scored(spark, data_dir).withColumn("month", utc_month("scored_at"))
+    calibrated = materialize(calibrate.calibrate_on_earlier(rows, "model_name", "month", "score_id"), f"{folder}/scores")
+    miss = lambda c: F.avg(F.pow(F.col(c) - F.col(prepare.LABEL), F.lit(2.0)))
+    calibrated.groupBy("model_name").agg(miss("p1").alias("before"), miss("calibrated").alias("after")).write.parquet(f"{folder}/squared_error")
+    return calibrated.drop(prepare.LABEL)
+
+
+def model_difference_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much one deployed model's AUC exceeds another's, with a 95% interval.
+
+    Columns: model_a, model_b, applications, difference, low, high; one row for
+    each two models, over the applications that both scored.
+    """
+    return resample.auc_differences(scored(spark, data_dir))
+
+
 def scored_application_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged score with its application as loaded by the time of the score.
 
