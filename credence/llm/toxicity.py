@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,12 @@ from credence.session import materialize, run_folder
 
 # Labelled rows used for the fit; more labels are thinned by a hash of their id.
 MAX_LABELLED_ROWS = 20_000
-# A word becomes a feature when at least this share of the labelled texts has it.
-MIN_TEXT_SHARE = 0.005
+# A word becomes a feature when this many labelled texts have it and their mean grade is so
+# many standard errors from that of all texts. Of 100,000 words without a meaning hardly one is.
+MIN_TEXTS = 5
+MIN_DEVIATION = 5.0
+# L1 penalties, of which held-out labels choose one.
+PENALTIES = [1e-4, 1e-3, 1e-2]
 MAX_GRADES = 100
 # With the grades 0 and 1, texts from here on count as toxic.
 TOXIC_SEVERITY = 0.5
@@ -33,8 +38,13 @@ TOXIC_SEVERITY = 0.5
 
 @dataclass
 class SeverityModel:
-    """Word weights and the thresholds' constants; ``regression`` is None when only one grade was seen."""
+    """Word weights and the thresholds' constants.
 
+    ``regression`` is None when only one grade was seen or no word tells grades
+    apart; every text then has the severity ``usual``.
+    """
+
+    usual: float
     grades: list[float]
     vocabulary: CountVectorizerModel | None
     regression: LogisticRegressionModel | None
@@ -44,12 +54,11 @@ class SeverityModel:
         """All rows and columns of ``docs`` plus ``severity``, the expected grade.
 
         Null and empty texts have no words and get the severity of an empty
-        text. With a single known grade that grade is the answer. A column
+        text. A column
         that is already called ``severity`` is replaced.
         """
-        lowest = float(self.grades[0]) if self.grades else 0.0
         if self.regression is None:
-            return docs.withColumn("severity", F.lit(lowest))
+            return docs.withColumn("severity", F.lit(self.usual))
         columns = [c for c in docs.columns if c != "severity"]
         # The row travels as one value, so its column names cannot clash with those of the model.
         rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"), plain_words(F.col(text_col)).alias("_words"))
@@ -60,7 +69,7 @@ class SeverityModel:
             F.lit(float(step)) / (1 + F.exp(-(F.col("_margin") + F.lit(float(shift)))))
             for step, shift in zip(np.diff(self.grades), self.shifts)
         ]
-        return scored.select("_row", (F.lit(lowest) + sum(above)).alias("severity")).select("_row.*", "severity")
+        return scored.select("_row", (F.lit(float(self.grades[0])) + sum(above)).alias("severity")).select("_row.*", "severity")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -69,6 +78,14 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=["_bag", "_shift_vector"], outputCol="_features").transform(rows)
 
 
+def _telling_words(sample: DataFrame, usual: float, spread: float) -> list[str]:
+    """Words whose texts differ clearly in their mean grade from all texts; the sample bounds their number."""
+    texts = sample.select(F.explode(F.array_distinct("_words")).alias("word"), "_grade").groupBy("word")
+    words = texts.agg(F.count(F.lit(1)).alias("n"), F.avg("_grade").alias("mean")).where(F.col("n") >= MIN_TEXTS)
+    deviation = F.abs(F.col("mean") - usual) * F.sqrt("n") / spread
+    return [r["word"] for r in words.where(deviation >= MIN_DEVIATION).orderBy("word").collect()]
+
+
 def fit_severity(
     docs: DataFrame,
     labels: DataFrame,
@@ -92,20 +109,25 @@ def fit_severity(
     if len(found) > MAX_GRADES:
         raise ValueError(f"{grade_col} has more than {MAX_GRADES} grades; it must hold ordered classes")
     grades = sorted(found)
-    if len(grades) < 2:
-        return SeverityModel(grades, None, None, [])
+    usual, spread = sample.agg(F.avg("_grade"), F.stddev_pop("_grade")).first()
+    telling = _telling_words(sample, usual, spread) if len(grades) > 1 else []
+    if not telling:
+        return SeverityModel(usual or 0.0, grades, None, None, [])
 
-    counter = CountVectorizer(inputCol="_words", outputCol="_bag", binary=True, minDF=MIN_TEXT_SHARE, vocabSize=1 << 16)
-    vocabulary = counter.fit(sample)
+    vocabulary = CountVectorizerModel.from_vocabulary(telling, inputCol="_words", outputCol="_bag", binary=True)
     thresholds = grades[:-1]
     one_per_threshold = F.explode(F.array(*[F.lit(g) for g in thresholds]))
     rows = vocabulary.transform(sample).withColumn("_threshold", one_per_threshold)
     rows = rows.withColumn("_shift", F.array(*[(F.col("_threshold") == g).cast("double") for g in thresholds]))
     rows = _with_features(rows).withColumn("_above", (F.col("_grade") > F.col("_threshold")).cast("double"))
     regression = LogisticRegression(
-        featuresCol="_features", labelCol="_above", rawPredictionCol="_margins", probabilityCol="", predictionCol="",
-        regParam=1e-3, elasticNetParam=1.0, maxIter=60,
-    ).fit(rows)
+        featuresCol="_features", labelCol="_above", rawPredictionCol="_margins", probabilityCol="_chances", predictionCol="_guess",
+        elasticNetParam=1.0, maxIter=60,
+    )
+    loss = MulticlassClassificationEvaluator(labelCol="_above", predictionCol="_guess", probabilityCol="_chances", metricName="logLoss")
+    grid = ParamGridBuilder().addGrid(regression.regParam, PENALTIES).build()
+    search = TrainValidationSplit(estimator=regression, estimatorParamMaps=grid, evaluator=loss, trainRatio=0.8, seed=7)
+    regression = search.fit(rows.select("_features", "_above")).bestModel
     shifts = regression.coefficients.toArray()[-len(thresholds):]
     # A higher threshold can never be likelier to be passed than a lower one.
-    return SeverityModel(grades, vocabulary, regression, np.minimum.accumulate(shifts).tolist())
+    return SeverityModel(usual, grades, vocabulary, regression, np.minimum.accumulate(shifts).tolist())
