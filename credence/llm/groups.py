@@ -64,7 +64,7 @@ def by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def similar_groups(
-    buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], name: str, across: Callable[[DataFrame], DataFrame] | None = None
+    buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], name: str, across: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """``id, group`` of the ids linked by verified pairs within ``buckets`` (``key, id``).
 
@@ -78,9 +78,9 @@ def similar_groups(
        One end of such a link lies outside the bucket's leading group, so
        only those outsiders are compared with the members of other groups.
 
-    ``across`` replaces the pairs of step 2: it takes the buckets in which
-    different groups meet (``key, id, group, outside``), without their leaders,
-    and returns links enough to connect what is similar in each.
+    ``across`` does step 2: it takes the buckets in which different groups meet
+    (``key, id, group, outside``), without their leaders, and returns links
+    enough to connect what is similar in each.
     """
     spark = buckets.sparkSession
     leaders = buckets.groupBy("key").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -93,20 +93,12 @@ def similar_groups(
     leading = groups.select(F.col("id").alias("leader"), F.col("group").alias("leading"))
     placed = shared.join(member, "id", "left").join(leading, "leader", "left")
     placed = placed.select("key", "id", "leader", F.coalesce("group", "id").alias("group"), F.coalesce("leading", "leader").alias("leading"))
-    if across:
-        members = placed.where("id <> leader").select("key", "id", "group", (F.col("group") != F.col("leading")).alias("outside"))
-        # Texts that share several buckets are compared in one of them.
-        same_members = [F.count(F.lit(1)).alias("n"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("ids")]
-        met = members.groupBy("key").agg(*same_members, (F.min("group") < F.max("group")).alias("mixed")).where("mixed")
-        met = met.groupBy("n", "first", "ids").agg(F.min("key").alias("key")).select("key")
-        return _merged(groups, materialize(across(members.join(met, "key")), run_folder(spark, f"{name}-more-links")))
-    outsiders = placed.where(F.col("group") != F.col("leading")).select("key", F.col("id").alias("a"), F.col("group").alias("a_group"))
-    outsiders = materialize(outsiders, run_folder(spark, f"{name}-outsiders"))
-    others = placed.select("key", F.col("id").alias("b"), F.col("group").alias("b_group"), (F.col("group") != F.col("leading")).alias("outside"))
-    rest = outsiders.join(others, "key").where("a_group <> b_group and (not outside or a < b)")
-    checked = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(checked, ["a", "b"], "left_anti")
-    return _merged(groups, materialize(verify(rest), run_folder(spark, f"{name}-more-links")))
+    members = placed.where("id <> leader").select("key", "id", "group", (F.col("group") != F.col("leading")).alias("outside"))
+    # Texts that share several buckets are compared in one of them.
+    same_members = [F.count(F.lit(1)).alias("n"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("ids")]
+    met = members.groupBy("key").agg(*same_members, (F.min("group") < F.max("group")).alias("mixed")).where("mixed")
+    met = met.groupBy("n", "first", "ids").agg(F.min("key").alias("key")).select("key")
+    return _merged(groups, materialize(across(members.join(met, "key")), run_folder(spark, f"{name}-more-links")))
 
 
 def _merged(groups: DataFrame, more: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Numbers count like words, since they may be all that tells two lines apart. Equa
 form gets MinHash bands of its words, enough of them that lines with one word
 in ten changed almost surely share a band; a short line also gets the hash of
 its words without each single one, so one changed word never parts it from
-its copy. Lines are joined on these keys. Their edit similarity decides, and
+its copy. Lines that share a key are compared. Their edit similarity decides, and
 one occurrence of each connected group of lines stays.
 """
 
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credence.llm.groups import similar_groups, with_some
+from credence.llm.groups import by_key, similar_groups
 from credence.llm.hashing import GOLDEN, mix, word_hashes
 from credence.llm.text import slices, split_words
 from credence.session import materialize, run_folder
@@ -31,6 +31,9 @@ ROWS = 6
 SHORT_WORDS = 12
 # Shorter lines recur by chance; they are always kept.
 MIN_WORDS = 5
+# Lines of a bucket that are compared in one task.
+BLOCK_LINES = 4096
+LETTER_CLASSES = 32
 PUNCTUATION = r"[^\p{L}\p{N}]+"
 
 
@@ -39,15 +42,14 @@ def normal_lines(lines: pa.Array) -> pa.Array:
     return pc.ascii_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(lines), PUNCTUATION, " "))
 
 
-def line_keys(words: np.ndarray, which: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    """Keys of each line (one word at least) that similar lines share: BANDS bands, then those of short lines.
-
-    ``words`` are hashes of distinct words, ``which`` the words of all lines in order.
-    """
+def line_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that similar lines share, and the line each belongs to: BANDS bands, then those of short lines."""
+    flat, offsets = split_words(lines)
+    encoded = flat.dictionary_encode()
+    words, which = word_hashes(encoded.dictionary), encoded.indices.to_numpy()
     n_words = np.diff(offsets)
-    bands = np.zeros((len(n_words), BANDS), dtype=np.uint64)
-    seeds = GOLDEN * np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)
-    for k, seed in enumerate(seeds):
+    bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(n_words), BANDS)).copy()
+    for k, seed in enumerate(GOLDEN * np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)):
         values = (mix(words + seed) >> np.uint64(32)).astype(np.uint32)
         least = np.minimum.reduceat(values[which], offsets[:-1])
         bands[:, k // ROWS] = mix(bands[:, k // ROWS] * GOLDEN + least)
@@ -57,27 +59,24 @@ def line_keys(words: np.ndarray, which: np.ndarray, offsets: np.ndarray) -> pa.L
     of_short = np.repeat(short, n_words)
     owner = np.repeat(np.arange(len(n_words)), n_words)[of_short]
     keys = np.concatenate((bands.ravel(), mix(bags[short]), mix(bags[owner] - single[of_short])))
-    order = np.argsort(np.concatenate((np.repeat(np.arange(len(n_words)), BANDS), np.flatnonzero(short), owner)), kind="stable")
-    ends = np.cumsum(BANDS + np.where(short, n_words + 1, 0))
-    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), pa.array((keys[order] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+    return keys.view(np.int64), np.concatenate((np.repeat(np.arange(len(n_words)), BANDS), np.flatnonzero(short), owner))
 
 
-def _signed_lines(docs: DataFrame) -> DataFrame:
-    """``id, line_no`` (from 0), ``k1, k2`` (128-bit hash of the normal form) and ``keys``, for lines long enough."""
+def _long_lines(docs: DataFrame) -> DataFrame:
+    """``id, line_no`` (from 0), ``text`` in normal form and ``k1, k2`` (its 128-bit hash), for lines long enough."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             lists = pc.split_pattern(pc.fill_null(batch.column("text"), "").cast(pa.large_string()), "\n")
             per_doc = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
             line_no = np.arange(per_doc.sum()) - np.repeat(np.cumsum(per_doc) - per_doc, per_doc)
-            words, offsets = split_words(normal_lines(lists.flatten()))
+            lines = normal_lines(lists.flatten())
+            words, offsets = split_words(lines)
             n_words = np.diff(offsets)
             long_enough = np.flatnonzero(n_words >= MIN_WORDS)
             if not len(long_enough):
                 continue
-            encoded = words.filter(pa.array(np.repeat(n_words >= MIN_WORDS, n_words))).dictionary_encode()
-            distinct, which = word_hashes(encoded.dictionary), encoded.indices.to_numpy()
-            hashes = distinct[which]
+            hashes = word_hashes(words.filter(pa.array(np.repeat(n_words >= MIN_WORDS, n_words))))
             offsets = np.concatenate(([0], np.cumsum(n_words[long_enough])))
             within = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
             placed = mix(hashes + GOLDEN * (within + 1).astype(np.uint64))
@@ -87,60 +86,139 @@ def _signed_lines(docs: DataFrame) -> DataFrame:
             columns = [
                 batch.column("id").take(pa.array(owner)),
                 pa.array(line_no[long_enough].astype(np.int32)),
+                lines.take(pa.array(long_enough)).cast(pa.string()),
                 pa.array(k1.view(np.int64)),
                 pa.array(k2.view(np.int64)),
-                line_keys(distinct, which, offsets),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "line_no", "k1", "k2", "keys"])
+            yield pa.RecordBatch.from_arrays(columns, ["id", "line_no", "text", "k1", "k2"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {id_type}, line_no int, k1 long, k2 long, keys array<int>")
-
-
-def _similar_lines(pairs: DataFrame, places: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of lines (``a, b``: numbers that ``places`` locates) alike enough by edit distance."""
-    pairs = materialize(pairs, run_folder(docs.sparkSession, "line-pairs"))
-    if pairs.isEmpty():
-        return pairs
-    wanted = places.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id")
-    wanted = wanted.groupBy("line.id").agg(F.collect_list(F.struct("line.line_no", F.col("id").alias("number"))).alias("lines"))
-    wanted = materialize(wanted, run_folder(docs.sparkSession, "line-places"))
-    cut = with_some(docs, wanted).select("lines", F.split("text", "\n").alias("all_lines"))
-    text_of = lambda k: F.struct(k["number"].alias("number"), F.get("all_lines", k["line_no"]).alias("text"))
-    cut = cut.select(F.explode(F.transform("lines", text_of)).alias("l"))
-    plain = F.btrim(F.regexp_replace(F.lower("l.text"), PUNCTUATION, " "))
-    lines = materialize(cut.select("l.number", plain.alias("text")), run_folder(docs.sparkSession, "line-texts"))
-    both = pairs.join(lines.select(F.col("number").alias("b"), F.col("text").alias("b_text")), "b")
-    both = both.join(lines.select(F.col("number").alias("a"), F.col("text").alias("a_text")), "a")
-    both = both.withColumn("most", F.floor(F.greatest(F.length("a_text"), F.length("b_text")) * (1 - similarity) + 1e-9).cast("int"))
-    # The limit lets Spark stop early; it returns -1 beyond it.
-    return both.where(F.expr("levenshtein(a_text, b_text, most) >= 0")).select("a", "b")
+    return docs.mapInArrow(cut, f"id {id_type}, line_no int, text string, k1 long, k2 long")
+
+
+def _keyed(lines: DataFrame) -> DataFrame:
+    """``key, id`` for every key of every line (``id, text``)."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            found, owner = line_keys(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([pa.array(found), batch.column("id").take(pa.array(owner))], ["key", "id"])
+
+    return lines.mapInArrow(keys, "key long, id long").distinct()
+
+
+def edit_distance(a: str, b: str) -> int:
+    """Fewest single-letter edits from ``a`` to ``b``; one whole-number step per letter of ``b`` (bit-parallel)."""
+    start, limit = 0, min(len(a), len(b))
+    while start < limit and a[start] == b[start]:
+        start += 1
+    end = 0
+    while end < limit - start and a[-1 - end] == b[-1 - end]:
+        end += 1
+    a, b = a[start : len(a) - end], b[start : len(b) - end]
+    if not a:
+        return len(b)
+    places: dict[str, int] = {}
+    for i, letter in enumerate(a):
+        places[letter] = places.get(letter, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, len(a) - 1
+    # Bits say where the distance grows or falls from one letter of a to the next.
+    grows, falls, distance = every, 0, len(a)
+    for letter in b:
+        same = places.get(letter, 0)
+        level = (((same & grows) + grows) ^ grows) | same
+        up, down = falls | (every & ~(level | grows)), grows & level
+        distance += (up >> last) - (down >> last)
+        up, down = up << 1 | 1, down << 1
+        steady = same | falls
+        grows, falls = (down | ~(steady | up)) & every, up & steady & every
+    return distance
+
+
+def letter_counts(texts: pa.Array) -> np.ndarray:
+    """Letters of each text counted in LETTER_CLASSES classes."""
+    lengths = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    letters = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), dtype=np.uint32).astype(np.int64) % LETTER_CLASSES
+    cells = np.repeat(np.arange(len(texts)), lengths) * LETTER_CLASSES + letters
+    return np.bincount(cells, minlength=len(texts) * LETTER_CLASSES).reshape(-1, LETTER_CLASSES)
+
+
+def edits_allowed(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """How many edits may part texts with these letter counts; -1 where the counts alone need more."""
+    allowed = np.floor(np.maximum(a.sum(axis=-1), b.sum(axis=-1)) * (1 - similarity) + 1e-9).astype(np.int64)
+    more = (a - b).clip(0).sum(axis=-1)
+    less = (b - a).clip(0).sum(axis=-1)
+    return np.where(np.maximum(more, less) <= allowed, allowed, -1)
+
+
+def _similar_pairs(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of lines (``a, b``) alike enough by edit distance."""
+    both = pairs.join(lines.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
+    both = both.join(lines.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "b_text", 1 << 20):
+            allowed = edits_allowed(letter_counts(batch.column("a_text")), letter_counts(batch.column("b_text")), similarity)
+            near = batch.filter(pa.array(allowed >= 0))
+            texts = zip(near.column("a_text").to_pylist(), near.column("b_text").to_pylist(), allowed[allowed >= 0].tolist())
+            yield near.select(["a", "b"]).filter(pa.array([edit_distance(a, b) <= most for a, b, most in texts], pa.bool_()))
+
+    return both.select("a", "b", "a_text", "b_text").mapInArrow(verify, "a long, b long")
+
+
+def _links_across(members: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` that connect the similar lines of each bucket (``key, id, group, outside``).
+
+    A bucket is cut into blocks of about BLOCK_LINES. Lines stay in their block;
+    only those outside the bucket's leading group visit the others.
+    """
+    members = materialize(members, run_folder(lines.sparkSession, "line-members"))
+    blocks = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("blocks"))
+    placed = members.join(blocks, "key").withColumn("home", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    visits = F.when(F.col("outside"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("home"))
+    placed = placed.withColumn("block", F.explode(visits)).select(
+        F.xxhash64("key", "block").alias("key"), "id", "group", "outside", (F.col("block") == F.col("home")).alias("home")
+    )
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in by_key(batches):
+            outside, home = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("outside", "home"))
+            groups, ids, texts = rows.column("group").to_numpy().copy(), rows.column("id").to_numpy(), rows.column("text")
+            counts, links = letter_counts(texts), []
+            for one in np.flatnonzero(outside):
+                others = np.flatnonzero(home & (groups != groups[one]))
+                allowed = edits_allowed(counts[one], counts[others], similarity)
+                for other, most in zip(others[allowed >= 0].tolist(), allowed[allowed >= 0].tolist()):
+                    if groups[other] != groups[one] and edit_distance(texts[int(one)].as_py(), texts[other].as_py()) <= most:
+                        links.append((ids[one], ids[other]))
+                        groups[groups == groups[other]] = groups[one]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(ends) for ends in zip(*links)], ["a", "b"])
+
+    rows = placed.join(lines, "id").repartition("key").sortWithinPartitions("key")
+    return rows.mapInArrow(connect, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.9, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, removed``: for documents with repeated lines, the numbers (from 0) of the lines to remove."""
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = materialize(_signed_lines(docs), run_folder(spark, "signed-lines"))
+    lines = materialize(_long_lines(docs), run_folder(spark, "long-lines"))
     place = F.struct("id", "line_no")
-    distinct = signed.groupBy("k1", "k2").agg(F.min(place).alias("line"), F.first("keys").alias("keys"))
-    distinct = materialize(distinct, run_folder(spark, "distinct-lines"))
-    # One number stands for a line while groups form; should two lines share k1, the later one is only matched exactly.
-    numbered = distinct.join(distinct.groupBy("k1").agg(F.min("k2").alias("k2")), ["k1", "k2"])
-    buckets = numbered.select(F.col("k1").alias("id"), F.posexplode("keys").alias("band", "bits"))
-    # The keys behind the bands are of one kind, whatever their place.
-    buckets = buckets.select("id", (F.col("bits").cast("long") * (BANDS + 1) + F.least("band", F.lit(BANDS))).alias("key"))
-    places = numbered.select(F.col("k1").alias("id"), "line")
-    groups = similar_groups(buckets, lambda pairs: _similar_lines(pairs, places, docs, similarity), "lines")
+    distinct = lines.groupBy("k1", "k2").agg(F.min(place).alias("line"), F.first("text").alias("text"), F.count(F.lit(1)).alias("n"))
+    distinct = materialize(distinct.withColumn("number", F.monotonically_increasing_id()), run_folder(spark, "distinct-lines"))
+    texts = distinct.select(F.col("number").alias("id"), "text")
+    buckets = materialize(_keyed(texts), run_folder(spark, "line-keys"))
+    groups = similar_groups(
+        buckets, lambda pairs: _similar_pairs(pairs, texts, similarity), "lines", lambda members: _links_across(members, texts, similarity)
+    )
     # What stays is the first line of each group; every other occurrence goes.
-    placed = numbered.select("k1", "k2", "line").join(groups, F.col("k1") == F.col("id"))
-    firsts = placed.groupBy("group").agg(F.min("line").alias("kept"))
-    in_groups = placed.join(firsts, "group").select("k1", "k2", "kept")
-    repeated = signed.groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("k1", "k2")
-    touched = in_groups.select("k1", "k2").unionByName(repeated).distinct()
-    kept = distinct.join(touched, ["k1", "k2"]).join(in_groups, ["k1", "k2"], "left").select("k1", "k2", F.coalesce("kept", "line").alias("kept"))
-    lines = signed.select("k1", "k2", place.alias("line")).join(kept, ["k1", "k2"]).where("line <> kept")
-    return lines.groupBy("line.id").agg(F.collect_set("line.line_no").alias("removed"))
+    placed = distinct.select("k1", "k2", "line", "n", "number").join(groups.withColumnRenamed("id", "number"), "number", "left")
+    firsts = placed.where("group is not null").groupBy("group").agg(F.min("line").alias("first"))
+    kept = placed.join(firsts, "group", "left").select("k1", "k2", "n", "line", F.coalesce("first", "line").alias("kept"))
+    kept = materialize(kept.where("n > 1 or line <> kept").select("k1", "k2", "kept"), run_folder(spark, "kept-lines"))
+    gone = lines.select("k1", "k2", place.alias("line")).join(kept, ["k1", "k2"]).where("line <> kept")
+    return gone.groupBy("line.id").agg(F.collect_set("line.line_no").alias("removed"))
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = 0.9, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
