@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credence.llm.groups import by_key, similar_groups
+from credence.llm.groups import by_key, similar_groups, with_some
 from credence.llm.hashing import GOLDEN, mix, word_hashes
 from credence.llm.text import slices, split_words
 from credence.session import materialize, run_folder
@@ -42,14 +42,15 @@ def normal_lines(lines: pa.Array) -> pa.Array:
     return pc.ascii_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(lines), PUNCTUATION, " "))
 
 
-def line_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Keys that similar lines share, and the line each belongs to: BANDS bands, then those of short lines."""
-    flat, offsets = split_words(lines)
-    encoded = flat.dictionary_encode()
-    words, which = word_hashes(encoded.dictionary), encoded.indices.to_numpy()
+def line_keys(words: np.ndarray, which: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Keys of each line (one word at least) that similar lines share: BANDS bands, then those of short lines.
+
+    ``words`` are hashes of distinct words, ``which`` the words of all lines in order.
+    """
     n_words = np.diff(offsets)
-    bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(n_words), BANDS)).copy()
-    for k, seed in enumerate(GOLDEN * np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)):
+    bands = np.zeros((len(n_words), BANDS), dtype=np.uint64)
+    seeds = GOLDEN * np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)
+    for k, seed in enumerate(seeds):
         values = (mix(words + seed) >> np.uint64(32)).astype(np.uint32)
         least = np.minimum.reduceat(values[which], offsets[:-1])
         bands[:, k // ROWS] = mix(bands[:, k // ROWS] * GOLDEN + least)
@@ -59,24 +60,27 @@ def line_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     of_short = np.repeat(short, n_words)
     owner = np.repeat(np.arange(len(n_words)), n_words)[of_short]
     keys = np.concatenate((bands.ravel(), mix(bags[short]), mix(bags[owner] - single[of_short])))
-    return keys.view(np.int64), np.concatenate((np.repeat(np.arange(len(n_words)), BANDS), np.flatnonzero(short), owner))
+    order = np.argsort(np.concatenate((np.repeat(np.arange(len(n_words)), BANDS), np.flatnonzero(short), owner)), kind="stable")
+    ends = np.cumsum(BANDS + np.where(short, n_words + 1, 0))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), pa.array((keys[order] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
 
 
-def _long_lines(docs: DataFrame) -> DataFrame:
-    """``id, line_no`` (from 0), ``text`` in normal form and ``k1, k2`` (its 128-bit hash), for lines long enough."""
+def _signed_lines(docs: DataFrame) -> DataFrame:
+    """``id, line_no`` (from 0), ``k1, k2`` (128-bit hash of the normal form) and ``keys``, for lines long enough."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             lists = pc.split_pattern(pc.fill_null(batch.column("text"), "").cast(pa.large_string()), "\n")
             per_doc = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
             line_no = np.arange(per_doc.sum()) - np.repeat(np.cumsum(per_doc) - per_doc, per_doc)
-            lines = normal_lines(lists.flatten())
-            words, offsets = split_words(lines)
+            words, offsets = split_words(normal_lines(lists.flatten()))
             n_words = np.diff(offsets)
             long_enough = np.flatnonzero(n_words >= MIN_WORDS)
             if not len(long_enough):
                 continue
-            hashes = word_hashes(words.filter(pa.array(np.repeat(n_words >= MIN_WORDS, n_words))))
+            encoded = words.filter(pa.array(np.repeat(n_words >= MIN_WORDS, n_words))).dictionary_encode()
+            distinct, which = word_hashes(encoded.dictionary), encoded.indices.to_numpy()
+            hashes = distinct[which]
             offsets = np.concatenate(([0], np.cumsum(n_words[long_enough])))
             within = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
             placed = mix(hashes + GOLDEN * (within + 1).astype(np.uint64))
@@ -86,25 +90,26 @@ def _long_lines(docs: DataFrame) -> DataFrame:
             columns = [
                 batch.column("id").take(pa.array(owner)),
                 pa.array(line_no[long_enough].astype(np.int32)),
-                lines.take(pa.array(long_enough)).cast(pa.string()),
                 pa.array(k1.view(np.int64)),
                 pa.array(k2.view(np.int64)),
+                line_keys(distinct, which, offsets),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "line_no", "text", "k1", "k2"])
+            yield pa.RecordBatch.from_arrays(columns, ["id", "line_no", "k1", "k2", "keys"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(cut, f"id {id_type}, line_no int, text string, k1 long, k2 long")
-
+    return docs.mapInArrow(sign, f"id {id_type}, line_no int, k1 long, k2 long, keys array<int>")
 
-def _keyed(lines: DataFrame) -> DataFrame:
-    """``key, id`` for every key of every line (``id, text``)."""
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 20):
-            found, owner = line_keys(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array(found), batch.column("id").take(pa.array(owner))], ["key", "id"])
-
-    return lines.mapInArrow(keys, "key long, id long").distinct()
+def _line_texts(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, text``: the normal form of the lines that ``places`` (``id, line``) locates."""
+    spark = docs.sparkSession
+    wanted = places.groupBy("line.id").agg(F.collect_list(F.struct("line.line_no", F.col("id").alias("number"))).alias("wanted"))
+    wanted = materialize(wanted, run_folder(spark, "line-places"))
+    cut = with_some(docs, wanted).select("wanted", F.split("text", "\n").alias("lines"))
+    text_of = lambda w: F.struct(w["number"].alias("id"), F.get("lines", w["line_no"]).alias("text"))
+    cut = cut.select(F.explode(F.transform("wanted", text_of)).alias("l")).select("l.*")
+    plain = F.btrim(F.regexp_replace(F.lower("text"), PUNCTUATION, " "))
+    return materialize(cut.select("id", plain.alias("text")), run_folder(spark, "line-texts"))
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -203,12 +208,18 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, id_col: str = "doc_
     """``id, removed``: for documents with repeated lines, the numbers (from 0) of the lines to remove."""
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = materialize(_long_lines(docs), run_folder(spark, "long-lines"))
+    signed = materialize(_signed_lines(docs), run_folder(spark, "signed-lines"))
     place = F.struct("id", "line_no")
-    distinct = lines.groupBy("k1", "k2").agg(F.min(place).alias("line"), F.first("text").alias("text"), F.count(F.lit(1)).alias("n"))
+    distinct = signed.groupBy("k1", "k2").agg(F.min(place).alias("line"), F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n"))
     distinct = materialize(distinct.withColumn("number", F.monotonically_increasing_id()), run_folder(spark, "distinct-lines"))
-    texts = distinct.select(F.col("number").alias("id"), "text")
-    buckets = materialize(_keyed(texts), run_folder(spark, "line-keys"))
+    buckets = distinct.select(F.col("number").alias("id"), F.posexplode("keys").alias("band", "bits"))
+    # The keys behind the bands are of one kind, whatever their place.
+    buckets = buckets.select("id", (F.col("bits").cast("long") * (BANDS + 1) + F.least("band", F.lit(BANDS))).alias("key"))
+    # Only lines that share a key are read again.
+    crowded = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("key")
+    buckets = materialize(buckets.join(crowded, "key").distinct(), run_folder(spark, "line-keys"))
+    places = distinct.select(F.col("number").alias("id"), "line").join(buckets.select("id").distinct(), "id")
+    texts = _line_texts(places, docs)
     groups = similar_groups(
         buckets, lambda pairs: _similar_pairs(pairs, texts, similarity), "lines", lambda members: _links_across(members, texts, similarity)
     )
@@ -217,7 +228,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, id_col: str = "doc_
     firsts = placed.where("group is not null").groupBy("group").agg(F.min("line").alias("first"))
     kept = placed.join(firsts, "group", "left").select("k1", "k2", "n", "line", F.coalesce("first", "line").alias("kept"))
     kept = materialize(kept.where("n > 1 or line <> kept").select("k1", "k2", "kept"), run_folder(spark, "kept-lines"))
-    gone = lines.select("k1", "k2", place.alias("line")).join(kept, ["k1", "k2"]).where("line <> kept")
+    gone = signed.select("k1", "k2", place.alias("line")).join(kept, ["k1", "k2"]).where("line <> kept")
     return gone.groupBy("line.id").agg(F.collect_set("line.line_no").alias("removed"))
 
 
