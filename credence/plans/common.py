@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,11 +62,14 @@ def written_split(spark: SparkSession, data_dir: str, folder: str | None = None)
     if folder:
         return materialize(split_rows(spark, data_dir), folder, partition_by=["side"])
     key = (spark.sparkContext.applicationId, checkpoint_root(spark), data_dir, _input_state(spark, data_dir))
-    if key not in _WRITTEN_SPLITS:
-        folder = run_folder(spark, "split")
-        materialize(split_rows(spark, data_dir), folder, partition_by=["side"])
-        _WRITTEN_SPLITS[key] = folder
-    return spark.read.parquet(_WRITTEN_SPLITS[key])
+    if key in _WRITTEN_SPLITS:
+        try:
+            return spark.read.parquet(_WRITTEN_SPLITS[key])
+        except AnalysisException:
+            # The checkpoint folder has been cleaned since; write the split again.
+            pass
+    _WRITTEN_SPLITS[key] = run_folder(spark, "split")
+    return materialize(split_rows(spark, data_dir), _WRITTEN_SPLITS[key], partition_by=["side"])
 
 
 # Splits written by this application, by the state of their input.

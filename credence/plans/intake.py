@@ -39,9 +39,8 @@ def csv_intake_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column types inferred over all labelled delivered files."""
-    lines = intake_lines(spark, data_dir)
-    return intake.infer_column_types(intake.in_files(lines, intake.labelled_files(lines)))
+    """Column types inferred over all delivered files whose name says that they are labelled."""
+    return intake.infer_column_types(intake_lines(spark, data_dir).where(F.col("file_name").contains("/labelled_")))
 
 
 def csv_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ MAX_BROADCAST_FILES = 200_000
 
 def clean_line(line: Column) -> Column:
     """Remove a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^" + BYTE_ORDER_MARK, ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^" + BYTE_ORDER_MARK, ""), r"\r\z", "")
 
 
 def split_fields(text: Column) -> Column:
@@ -47,7 +47,7 @@ def split_fields(text: Column) -> Column:
     """
     outside = lambda piece, k: F.when(k % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece)
     marked = F.array_join(F.transform(F.split(text, '"', -1), outside), '"')
-    return F.transform(F.split(marked, "\n", -1), lambda f: F.regexp_replace(f, '^"(.*)"$', "$1"))
+    return F.transform(F.split(marked, "\n", -1), lambda f: F.regexp_replace(f, r'(?s)^"(.*)"\z', "$1"))
 
 
 def _cleaned(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from credence.operators import prepare
+from credence.sources import intake
 from credence.sources.csv_files import read_csv_table, write_csv_table
 from tests.conftest import data_dir, rows_of
 
@@ -27,3 +28,10 @@ def test_explicit_schema_skips_inference(spark, tmp_path):
     assert back.schema["n"].dataType.simpleString() == "bigint"
     assert sorted(back.collect(), key=lambda r: r[0]) == [("LP1", " Male", 5), ("LP2", None, None)]
     assert back.where(F.col("Gender").isNull()).count() == 1
+
+
+def test_fields_keep_unusual_line_ends(spark):
+    """Lines made up for the test: only one carriage return at the end belongs to the line end."""
+    lines = spark.createDataFrame([('a,"b\u2028c","d\u0085"\r',), ("a,b\r\r",)], "line string")
+    fields = lines.select(intake.split_fields(intake.clean_line(F.col("line")))).collect()
+    assert [r[0] for r in fields] == [["a", "b\u2028c", "d\u0085"], ["a", "b\r"]]
