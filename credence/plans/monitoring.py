@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.functions.columns import class_probability, threshold_class, utc_month
-from credence.operators import calibrate, evaluate, prepare, resample
+from credence.operators import calibrate, evaluate, prepare, resample, slices
 from credence.plans import common
 from credence.session import materialize, run_folder
 from credence.sources.tables import SCORE_LOG, read_table
@@ -206,3 +206,19 @@ def scored_application_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
     loaded = (F.col(prepare.ID) == F.col("_id")) & (F.col("version.loaded_at") <= F.col("scored_at"))
     latest = scores.join(versions, loaded, "left").groupBy(*scores.columns).agg(F.max("version").alias("v"))
     return latest.select(*scores.columns, "v.loaded_at", *[f"v.{c}" for c in prepare.FORM_FIELDS])
+
+
+def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of applicants, described by up to three form fields, on which a model errs clearly more often.
+
+    Columns: model_name, fields, values, rows, errors, error_rate. An applicant's
+    fields are those known when the score was made; incomes, loan amount and
+    term count as quarters.
+    """
+    rows = scored(spark, data_dir).where(F.col("p1").isNotNull() & ~F.isnan("p1"))
+    known = scored_application_snapshot(spark, data_dir).where(F.col("loaded_at").isNotNull())
+    rows = rows.select("score_id", "model_name", prepare.LABEL, "prediction").join(known.select("score_id", *prepare.FORM_FIELDS), "score_id")
+    rows = materialize(rows, f"{run_folder(spark, 'error_slices')}/scored")
+    amounts = ["ApplicantIncome", "CoapplicantIncome", "LoanAmount", "Loan_Amount_Term"]
+    rows = slices.with_quarters(rows, amounts).withColumns({c: F.col(c).cast("string") for c in prepare.FORM_FIELDS})
+    return slices.error_slices(rows, prepare.FORM_FIELDS)
