@@ -17,11 +17,7 @@ from credence.functions.columns import class_probability, threshold_class
 from credence.operators.evaluate import PROBABILITIES
 from credence.session import run_folder
 from credence.sources.tables import SCORE_LOG
-from credence.streaming.sources import run_available, table_stream
-
-
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from credence.streaming.sources import run_available, state_on_disk, table_stream
 
 
 def counts_stream(scores: DataFrame, dedupe_within: str | None = None) -> DataFrame:
@@ -47,24 +43,9 @@ def start_counts(scores: DataFrame, folder: str, checkpoint: str, dedupe_within:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
-    # The state holds every score_id, so it belongs on disk; a query keeps the setting it starts with.
-    conf = scores.sparkSession.conf
-    before = conf.get(STATE_STORE, None)
-    conf.set(STATE_STORE, ROCKSDB)
-    try:
-        return _start(counts_stream(scores, dedupe_within), write_batch, checkpoint)
-    finally:
-        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
-
-
-def _start(counts: DataFrame, write_batch, checkpoint: str):
-    return (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(scores.sparkSession):
+        writer = counts_stream(scores, dedupe_within).writeStream.outputMode("complete")
+        return writer.option("checkpointLocation", checkpoint).foreachBatch(write_batch).trigger(availableNow=True).start()
 
 
 def latest_counts(spark: SparkSession, folder: str) -> DataFrame:
