@@ -230,3 +230,15 @@ def test_forest_branch_holdout_accuracy(spark, folder):
     want = dict(duckdb_rows(folder, oracle_sql.TEST_ROWS_PER_BRANCH))
     assert {r["branch_code"]: r["rows"] for r in got} == want
     assert all(0.0 <= r["accuracy"] <= 1.0 for r in got)
+
+
+def test_boosted_trees_get_equal_partitions_for_every_core(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    seen = []
+
+    def fit(self, data):
+        seen.extend(r["count"] for r in data.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(models.GBTClassifier, "fit", fit)
+    models._fit_persisted(models.GBTClassifier(), spark.range(0, 8000, 1, cores + 1).where("id < 5000"))
+    assert len(seen) == 2 * cores and sum(seen) == 5000 and max(seen) - min(seen) <= cores + 1
