@@ -38,6 +38,7 @@ from credence.operators.features import (
 )
 from credence.operators.network import NetworkTrainer
 from credence.operators.prepare import LABEL
+from credence.operators.trees import BoostedTreesTrainer
 
 PREDICTION = "prediction"
 P1 = "p1"
@@ -103,8 +104,8 @@ def fit_classifier(
     feature_model = feature_model or fit_features(train, cols, impute, one_hot, scale)
     assembled = feature_model.transform(train).select(F.col(label).cast("double").alias(label), FEATURES)
     estimator = make_estimator(feature_model, assembled)
-    # A network trainer keeps the rows in a form of its own.
-    model = estimator.fit(assembled) if isinstance(estimator, NetworkTrainer) else _fit_persisted(estimator, assembled)
+    # These trainers keep the rows in a form of their own.
+    model = estimator.fit(assembled) if isinstance(estimator, (NetworkTrainer, BoostedTreesTrainer)) else _fit_persisted(estimator, assembled)
     return PipelineModel(stages=list(feature_model.stages) + [model])
 
 
@@ -125,16 +126,18 @@ def forest(num_trees: int = 50, seed: int = 42, max_depth: int = 5, label: str =
 
 
 def boosted(max_iter: int = 50, seed: int = 42, max_depth: int = 5, label: str = LABEL):
-    """A gradient-boosted-trees builder."""
+    """A gradient-boosted-trees builder; the training runs on counted bins (see ``BoostedTreesTrainer``)."""
 
     def make(feature_model, assembled):
-        return GBTClassifier(
-            labelCol=label,
-            featuresCol=FEATURES,
-            maxIter=max_iter,
-            maxDepth=max_depth,
-            maxBins=tree_bins(feature_model),
-            seed=seed,
+        return BoostedTreesTrainer(
+            GBTClassifier(
+                labelCol=label,
+                featuresCol=FEATURES,
+                maxIter=max_iter,
+                maxDepth=max_depth,
+                maxBins=tree_bins(feature_model),
+                seed=seed,
+            )
         )
 
     return make
