@@ -1,13 +1,14 @@
 """Score texts with a language model trained on the corpus itself.
 
-A text is its words (A-Z in lower case) and one end mark. Three levels give
-each token a chance, each backed by the one below:
-
-1. Spelling: hashed-context bit predictors, their log odds combined by gated
-   weights. The weights are learned online, on every part of the vocabulary
-   at once, and averaged.
-2. Frequency: the token's count in the training texts.
-3. The text so far: tokens already seen come again. Several strengths of this
+A text is its words (A-Z in lower case) and one end mark. Its chance is worked
+out in two steps:
+
+1. Bits: hashed-context predictors tell the bits of every word from those before
+   them, up to the whole word so far, by how often training texts have them.
+   Their log odds are combined by weights that depend on how well the contexts
+   are known, and a last stage corrects the result by what came of such chances
+   before (see ``spelling_bits``).
+2. The text so far: tokens already seen come again. Several strengths of this
    effect run side by side, and each is trusted as far as it has predicted the
    text up to there.
 
@@ -20,6 +21,7 @@ no task holds the whole vocabulary.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +41,7 @@ STRENGTHS = (10.0, 50.0, 250.0, 1250.0)
 BLOCK = 1 << 13
 KINDS = 12
 BINS = 64
-BACKING = 500.0  # Words of its kind that a word's frequency over all kinds is worth.
+PART_BYTES = 32 << 20  # Of text that is scored with one list of words.
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -79,7 +81,9 @@ def _kind_centres(docs: DataFrame) -> np.ndarray:
 
 
 def _with_kind(docs: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add ``kind`` to ``id, text, held_out, file``, and ``part``: the texts of one kind in one file."""
+    """Add ``kind`` to ``id, text, held_out, file``, and ``part``: texts of one kind and file, at most about PART_BYTES."""
+    sizes = docs.groupBy("file").agg(F.sum(F.octet_length("text")).alias("size"))
+    salts = math.ceil((sizes.agg(F.max("size")).first()[0] or 1) / PART_BYTES)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -88,17 +92,18 @@ def _with_kind(docs: DataFrame, centres: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(kind)], [*batch.schema.names, "kind"])
 
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(place, f"{columns}, kind int").withColumn("part", F.xxhash64("file", "kind")).drop("file")
+    return docs.mapInArrow(place, f"{columns}, kind int").withColumn("part", F.xxhash64("file", "kind", F.pmod(F.xxhash64("id", "text"), F.lit(salts)))).drop("file")
 
 
 def _seen_words(docs: DataFrame) -> DataFrame:
     """``part, kind, word, n``: the tokens of each part of the corpus, and how often its training texts have them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 16 << 20):
-            keys = list(zip(*(batch.column(c).to_pylist() for c in ("part", "kind"))))
-            for part, kind in set(keys):
-                rows = batch.filter(pa.array([k == (part, kind) for k in keys]))
+        for batch in slices(batches, "text", 8 << 20):
+            batch = batch.sort_by("part")
+            for start, end in _runs(batch.column("part").to_numpy()):
+                rows = batch.slice(start, end - start)
+                part, kind = rows.column("part")[0].as_py(), rows.column("kind")[0].as_py()
                 tokens, distinct, starts = _tokens(rows.column("text"))
                 trains = ~rows.column("held_out").to_numpy(zero_copy_only=False)
                 n = np.bincount(tokens, weights=np.repeat(trains, np.diff(starts)), minlength=len(distinct)).astype(np.int64)
@@ -110,16 +115,17 @@ def _seen_words(docs: DataFrame) -> DataFrame:
 
 
 def _bit_counts(known: DataFrame) -> np.ndarray:
-    """Counts of all bit predictors over the training vocabulary; their size is fixed by the number of slots."""
+    """Zeros and ones that the training texts have after every context; their size is fixed by the number of slots."""
+    shape = (len(spelling_bits.PREDICTORS), spelling_bits.SLOTS, 2)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((len(spelling_bits.PREDICTORS), 2, spelling_bits.SLOTS), dtype=np.float32)
+        seen = np.zeros(shape, dtype=np.float32)
         for batch in batches:
-            for start in range(0, batch.num_rows, spelling_bits.WORDS_AT_ONCE):
-                rows = batch.slice(start, spelling_bits.WORDS_AT_ONCE)
-                seen += spelling_bits.Bits(rows.column("word"), rows.column("kind").to_numpy()).counts()
-        blocks = pa.FixedSizeListArray.from_arrays(pa.array(seen.ravel()), BLOCK).cast(pa.list_(pa.float32()))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks), dtype=np.int32)), blocks], ["block", "seen"])
+            spelling_bits.count(seen, _spellings(batch), batch.column("kind_c").to_numpy())
+        for number, table in enumerate(seen):
+            blocks = pa.FixedSizeListArray.from_arrays(pa.array(table.ravel()), BLOCK).cast(pa.list_(pa.float32()))
+            at = np.arange(len(blocks), dtype=np.int32) + number * len(blocks)
+            yield pa.RecordBatch.from_arrays([pa.array(at), blocks], ["block", "seen"])
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BLOCK, dtype=np.float32)
@@ -128,29 +134,29 @@ def _bit_counts(known: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total], pa.list_(pa.float32()))], ["block", "seen"])
 
     schema = "block int, seen array<float>"
-    total = np.zeros((len(spelling_bits.PREDICTORS) * 2 * spelling_bits.SLOTS // BLOCK, BLOCK), dtype=np.float32)
-    sums = known.select("word", "kind").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).toArrow()
+    total = np.zeros((math.prod(shape) // BLOCK, BLOCK), dtype=np.float32)
+    sums = known.mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).toArrow()
     for block, seen in zip(sums["block"].to_pylist(), sums["seen"]):
         total[block] = seen.values.to_numpy()
-    return total.reshape(len(spelling_bits.PREDICTORS), 2, spelling_bits.SLOTS)
+    return total.reshape(shape)
+
 
+def _spellings(batch: pa.RecordBatch) -> spelling_bits.Spellings:
+    return spelling_bits.Spellings(batch.column("word"), batch.column("kind").to_numpy())
 
-def _mixing_weights(known: DataFrame, seen) -> np.ndarray:
-    """Weights learned online in each partition of the vocabulary, averaged by the number of words."""
+
+def _learned(known: DataFrame, told) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the predictors and chances of the last stage, learned online in each partition of the vocabulary and combined."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, n, odds = spelling_bits.start_weights(), 0, spelling_bits.odds_table(seen.value, own=1)
+        learner = spelling_bits.Learner()
         for batch in batches:
-            weights = spelling_bits.learn(weights, batch.column("word"), batch.column("kind").to_numpy(), odds, rate=0.05)
-            n += batch.num_rows
-        at = pa.array(np.arange(weights.size, dtype=np.int32))
-        yield pa.RecordBatch.from_arrays([at, pa.array(weights.ravel() * n), pa.array(np.full(weights.size, float(n)))], ["at", "w", "n"])
+            learner.read(_spellings(batch), batch.column("kind_c").to_numpy(), told.value)
+        sums = learner.sums()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums), dtype=np.int32)), pa.array(sums)], ["at", "value"])
 
-    rows = known.select("word", "kind").mapInArrow(learn, "at int, w double, n double").groupBy("at").agg(F.sum("w"), F.sum("n")).collect()
-    weights = spelling_bits.start_weights().ravel()
-    for at, weighted, n in rows:
-        weights[at] = weighted / n if n else weights[at]
-    return weights.reshape(spelling_bits.GATES, -1)
+    sums = known.mapInArrow(learn, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    return spelling_bits.combined(sums["value"].to_numpy()[np.argsort(sums["at"].to_numpy())])
 
 
 def text_scores(tokens: np.ndarray, starts: np.ndarray, chances: np.ndarray) -> np.ndarray:
@@ -181,7 +187,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     have), ``train_tokens``, ``base_score`` (log10 chance under add-one
     frequencies), ``score`` (log10 chance under the model) and
     ``bits_per_byte`` (null for texts without bytes). A null text is empty:
-    one end mark. With nothing to train on, all rests on spelling.
+    one end mark. With nothing to train on, every bit is as likely a one as a zero.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
@@ -191,33 +197,24 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     by_kind = seen_words.groupBy("word", "kind").agg(F.sum("n").alias("kind_c"))
     overall = seen_words.groupBy("word").agg(F.sum("n").alias("c"))
     vocabulary = materialize(by_kind.join(overall, "word"), run_folder(spark, "vocabulary"))
-    known = vocabulary.where("kind_c > 0")
-    kinds = {k: (n, once, texts) for k, n, once, texts in known.groupBy("kind").agg(
-        F.sum("kind_c"), F.count_if(F.col("c") == 1), F.coalesce(F.sum(F.when(F.col("word") == END, F.col("kind_c"))), F.lit(0))
-    ).collect()}
-    n, v = sum(k[0] for k in kinds.values()), overall.where("c > 0").count()
-    n_texts = sum(k[2] for k in kinds.values())
-    bit_counts = spark.sparkContext.broadcast(_bit_counts(known))
-    weights = _mixing_weights(known, bit_counts)
-    # By kind: training tokens, the room that new words need (told by the words seen once), and the kind's own chance.
-    tokens_of, unseen_of, chance_of = np.zeros(KINDS), np.ones(KINDS), np.full(KINDS, 1 / (n_texts + KINDS))
-    for kind, (tokens, once, texts) in kinds.items():
-        tokens_of[kind], unseen_of[kind] = tokens, min(max(once / tokens, 1e-6), 0.5)
-        chance_of[kind] = (texts + 1) / (n_texts + KINDS)
+    n, v = overall.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("c")).first()
+    # Every task fills whole tables of counts, so there are no more tasks than cores.
+    known = vocabulary.where("kind_c > 0").select("word", "kind", "kind_c").coalesce(spark.sparkContext.defaultParallelism)
+    seen = _bit_counts(known)
+    weights, refined = _learned(known, spark.sparkContext.broadcast(spelling_bits.tables(seen, own=1)))
+    told = spark.sparkContext.broadcast(spelling_bits.tables(seen, own=0))
+    texts = dict(known.where(F.col("word") == END).select("kind", "kind_c").collect())
+    chance_of = np.array([(texts.get(kind, 0) + 1) / (sum(texts.values()) + KINDS) for kind in range(KINDS)])
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        odds = spelling_bits.odds_table(bit_counts.value, own=0)
         for batch in batches:
-            kind, kind_c, c = (batch.column(k).to_numpy() for k in ("kind", "kind_c", "c"))
-            spelled = 10.0 ** spelling_bits.log10_chances(batch.column("word"), kind, odds, weights)
-            frequency = (kind_c + BACKING * c / max(n, 1)) / (tokens_of[kind] + BACKING)
-            chance = (1 - unseen_of[kind]) * frequency + unseen_of[kind] * spelled
+            chance = 10.0 ** spelling_bits.log10_chances(_spellings(batch), told.value, weights, refined)
             columns = [batch.column("word"), batch.column("kind"), batch.column("c"), pa.array(np.maximum(chance, 1e-300))]
             yield pa.RecordBatch.from_arrays(columns, ["word", "kind", "c", "chance"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, known_words = None, []
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 << 20):
             parts = batch.column("part").to_numpy()
             for start, end in _runs(parts):
                 rows = batch.slice(start, end - start)

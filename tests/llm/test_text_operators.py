@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from credence.llm import (
     decontamination, embedding_links, html_text, language_model, line_dedup, mixing, near_duplicates, repeated_passages,
-    token_counts, toxicity,
+    spelling_bits, token_counts, toxicity,
 )
 from credence.llm.groups import connected_groups
 
@@ -195,6 +195,29 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     assert (scores["score"] < 0).all()
 
 
+def test_mixed_bits_tell_how_often_words_come():
+    """Words in the order and with the counts of a sorted vocabulary: some come thousands of times, most once."""
+    words = sorted(f"{a}{b}{c}" for a in "bdgk" for b in "aeiou" for c in ("", *VOCABULARY[:20]))
+    times = np.array([int(5000 / (1 + k * 37 % len(words))) + 1 for k in range(len(words))])
+    spelled = spelling_bits.Spellings(pa.array([*words, "zzzz"]), np.zeros(len(words) + 1, dtype=np.int32))
+    known = spelling_bits.Spellings(pa.array(words), np.zeros(len(words), dtype=np.int32))
+    seen = np.zeros((len(spelling_bits.PREDICTORS), spelling_bits.SLOTS, 2), dtype=np.float32)
+    spelling_bits.count(seen, known, times)
+    learner = spelling_bits.Learner()
+    learner.read(known, times, spelling_bits.tables(seen, own=1))
+    told = spelling_bits.tables(seen, own=0)
+
+    def chances(sums):
+        return 10 ** spelling_bits.log10_chances(spelled, told, *spelling_bits.combined(sums))
+
+    learned, share = chances(learner.sums()), times / times.sum()
+    assert learned.sum() <= 1 and learned[-1] < learned[:-1].min()
+    # What was learned brings the chances closer to the true shares than the first weights do.
+    loss = lambda found: -(share * np.log2(found[:-1])).sum()
+    assert loss(learned) < loss(chances(spelling_bits.Learner().sums()))
+    assert loss(learned) < loss(np.append(share, 0)) + 0.5
+
+
 def test_mix_meets_its_targets(spark):
     sources = [RANDOM.choice(["a", "b", "b", "b", "é", None]) for _ in range(3000)]
     docs = documents(spark, [prose(RANDOM.randint(0, 30)) if k % 50 else None for k in range(3000)], sources)
